@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framecount.functions.udfs import register_image_functions
@@ -142,3 +142,15 @@ def unpack_rgb(data: Column) -> Column:
 def encode(frame: Column, fmt: str = "jpg") -> Column:
     """Encode a decoded frame as ``jpg`` (baseline JPEG) or ``png``."""
     return _call("fc_encode_frame", frame["data"], frame["width"], frame["height"], fmt)
+
+
+def attach(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add decoded-frame columns behind a generator, so each is computed once per row.
+
+    Catalyst pushes filters below projections; a filter on a column made by an
+    expensive image call would then re-run the call inside the filter, and even
+    below a preceding repartition. Columns produced by a generator are not
+    pushed through, so the call runs exactly once, where it is placed.
+    """
+    row = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.inline(F.array(row)))

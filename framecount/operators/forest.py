@@ -17,7 +17,6 @@ next to the feature extraction, with no join and no Python.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,50 +57,67 @@ class Forest:
 
     # -- expression compilation -------------------------------------------------
 
-    def _tree_class_expr(self, tree: dict[int, Node], node_id: int, cls: int, feats: Column, depth: int) -> Column:
+    def _tree_expr(self, tree: dict[int, Node], node_id: int, feats: Column, depth: int) -> Column:
+        """Nested ``CASE WHEN`` over one tree, yielding the reached leaf's class shares."""
         node = tree.get(node_id)
         if node is None or depth > len(tree):
             raise ValueError(f"model {self.name}: broken tree reference to node {node_id}")
         if node.is_leaf:
-            return F.lit(float(node.probabilities[cls]))
+            return F.array(*[F.lit(float(p)) for p in node.probabilities])
         cond = feats.getItem(int(node.feature_idx)) <= F.lit(float(node.threshold))
-        return F.when(cond, self._tree_class_expr(tree, node.left_id, cls, feats, depth + 1)).otherwise(
-            self._tree_class_expr(tree, node.right_id, cls, feats, depth + 1)
+        return F.when(cond, self._tree_expr(tree, node.left_id, feats, depth + 1)).otherwise(
+            self._tree_expr(tree, node.right_id, feats, depth + 1)
         )
 
-    def probabilities(self, feats: Column) -> list[Column]:
-        """Mean leaf share per class over all trees, summed in tree order."""
+    def tree_shares(self, feats: Column) -> Column:
+        """``array<array<double>>``: the leaf class shares reached in each tree, in tree order."""
+        return F.array(*[self._tree_expr(self.trees[t], 0, feats, 0) for t in sorted(self.trees)])
+
+    def mean_shares(self, tree_shares: Column) -> Column:
+        """Per class, the mean over trees of the leaf shares (summed in tree order)."""
         n = float(len(self.trees))
-        out = []
-        for c in range(len(self.classes)):
-            per_tree = [self._tree_class_expr(self.trees[t], 0, c, feats, 0) for t in sorted(self.trees)]
-            out.append(reduce(lambda a, b: a + b, per_tree) / F.lit(n))
-        return out
+        return F.transform(
+            tree_shares[0],
+            lambda _, c: F.aggregate(tree_shares, F.lit(0.0), lambda acc, t: acc + t[c]) / F.lit(n),
+        )
 
     @staticmethod
-    def argmax(probs: list[Column]) -> Column:
-        """Index of the largest value, ties to the lowest index."""
-        idx, best = F.lit(0), probs[0]
-        for c in range(1, len(probs)):
-            idx = F.when(probs[c] > best, F.lit(c)).otherwise(idx)
-            best = F.greatest(best, probs[c])
-        return idx
+    def argmax(probs: Column) -> Column:
+        """Index of the largest value of an array, ties to the lowest index."""
+        return (F.array_position(probs, F.array_max(probs)) - 1).cast("int")
 
-    def label_index(self, feats: Column) -> Column:
-        return self.argmax(self.probabilities(feats))
+    def predict_tiles(self, tiles: Column) -> Column:
+        """One ``struct<label, label_index, probabilities, categories>`` per feature vector of ``tiles``.
 
-    def predict(self, feats: Column) -> Column:
-        """``struct<label, label_index, probabilities, categories>`` for one feature vector."""
-        probs = self.probabilities(feats)
-        idx = self.argmax(probs)
+        Every tree is evaluated once per vector; the chain of higher-order
+        functions passes intermediate arrays on without re-evaluating them.
+        """
         names = F.array(*[F.lit(c) for c in self.classes])
-        return F.struct(
-            F.element_at(names, idx + 1).alias("label"),
-            idx.alias("label_index"),
-            F.array(*probs).alias("probabilities"),
-            names.alias("categories"),
+        shares = F.transform(tiles, lambda f: self.tree_shares(f))
+        probs = F.transform(shares, lambda s: self.mean_shares(s))
+        return F.transform(
+            probs,
+            lambda p: F.struct(
+                F.element_at(names, self.argmax(p) + 1).alias("label"),
+                self.argmax(p).alias("label_index"),
+                p.alias("probabilities"),
+                names.alias("categories"),
+            ),
         )
 
+    def label_indexes(self, tiles: Column) -> Column:
+        """The predicted class index of every feature vector of ``tiles``."""
+        shares = F.transform(tiles, lambda f: self.tree_shares(f))
+        probs = F.transform(shares, lambda s: self.mean_shares(s))
+        return F.transform(probs, lambda p: self.argmax(p))
+
+    def predict(self, feats: Column) -> Column:
+        """``struct<label, label_index, probabilities, categories>`` for one feature vector."""
+        return self.predict_tiles(F.array(feats))[0]
+
+    def label_index(self, feats: Column) -> Column:
+        return self.label_indexes(F.array(feats))[0]
+
 
 def model_nodes(nodes: DataFrame, model: str) -> DataFrame:
     """The node rows of one model, stored copies removed."""
@@ -157,3 +173,87 @@ def load_forest(
 def classify_features(df: DataFrame, forest: Forest, features: str = "features") -> DataFrame:
     """Add ``prediction`` (label, label_index, probabilities, categories) to rows of tile features."""
     return df.withColumn("prediction", forest.predict(F.col(features)))
+
+
+def check_forest(nodes: DataFrame, n_features: int = MODEL_INPUT_WIDTH, n_classes: int = len(CLASS_NAMES)) -> DataFrame:
+    """Structure report per model: trees, nodes, leaves, depth, largest split feature and validity.
+
+    A model is valid when every tree has node 0; each split names a feature in
+    ``0..n_features-1``, a threshold and two children that are other nodes of the
+    tree; every node is reached from node 0 exactly once; and every leaf holds
+    ``n_classes`` shares in ``[0, 1]`` summing to 1 within 1e-9.
+
+    Reachability is a breadth-first walk written as one join per tree level,
+    so it runs distributed however large the node table is; the walk stops
+    when a level is empty, or after as many levels as the largest tree has
+    nodes (which only a cycle can reach).
+    """
+    n = nodes.dropDuplicates(["model", "tree_id", "node_id"])
+    split = F.col("feature_idx").isNotNull()
+    ids = n.select("model", "tree_id", F.col("node_id").alias("child"))
+    edges = n.filter(split).select(
+        "model", "tree_id", F.col("node_id").alias("parent"),
+        F.explode(F.array("left_id", "right_id")).alias("child"),
+    )
+    known = edges.join(ids, ["model", "tree_id", "child"], "left_semi")
+    limit = n.groupBy("model", "tree_id").count().agg(F.max("count")).first()[0] or 0
+    frontier = n.filter(F.col("node_id") == 0).select("model", "tree_id", "node_id", F.lit(0).alias("depth"))
+    visits = frontier
+    level = 0
+    while level <= limit:
+        nxt = (
+            frontier.join(known, (frontier["model"] == known["model"]) & (frontier["tree_id"] == known["tree_id"])
+                          & (frontier["node_id"] == known["parent"]))
+            .select(frontier["model"], frontier["tree_id"], known["child"].alias("node_id"),
+                    (frontier["depth"] + 1).alias("depth"))
+            .checkpoint()
+        )
+        if nxt.isEmpty():
+            break
+        visits = visits.unionByName(nxt)
+        frontier = nxt
+        level += 1
+    visits = visits.checkpoint()
+    reached = visits.groupBy("model", "tree_id", "node_id").agg(
+        F.count(F.lit(1)).alias("times"), F.max("depth").alias("depth")
+    )
+    total = F.aggregate(F.col("probabilities"), F.lit(0.0), lambda a, x: a + x)
+    leaf_ok = (
+        (F.size("probabilities") == n_classes)
+        & F.forall("probabilities", lambda p: (p >= 0) & (p <= 1))
+        & (F.abs(total - F.lit(1.0)) <= F.lit(1e-9))
+    )
+    child_ok = edges.join(ids, ["model", "tree_id", "child"], "left").groupBy("model", "tree_id", "parent").agg(
+        F.min(F.when(F.col("child").isNotNull() & (F.col("child") != F.col("parent")), 1).otherwise(0)).alias("c_ok")
+    )
+    known_children = known.groupBy("model", "tree_id", "parent").agg(F.count(F.lit(1)).alias("n_known"))
+    node_ok = (
+        n.join(reached, ["model", "tree_id", "node_id"], "left")
+        .join(known_children.withColumnRenamed("parent", "node_id"), ["model", "tree_id", "node_id"], "left")
+        .join(child_ok.withColumnRenamed("parent", "node_id"), ["model", "tree_id", "node_id"], "left")
+        .withColumn(
+            "ok",
+            F.coalesce(F.col("times") == 1, F.lit(False))
+            & F.when(
+                split,
+                (F.col("feature_idx") >= 0) & (F.col("feature_idx") < n_features) & F.col("threshold").isNotNull()
+                & F.col("left_id").isNotNull() & F.col("right_id").isNotNull()
+                & F.coalesce(F.col("n_known") == 2, F.lit(False)) & F.coalesce(F.col("c_ok") == 1, F.lit(False)),
+            ).otherwise(F.coalesce(leaf_ok, F.lit(False))),
+        )
+    )
+    roots = n.filter(F.col("node_id") == 0).select("model", "tree_id").distinct().withColumn("has_root", F.lit(True))
+    trees = n.select("model", "tree_id").distinct().join(roots, ["model", "tree_id"], "left")
+    tree_ok = trees.groupBy("model").agg(F.min(F.coalesce(F.col("has_root"), F.lit(False)).cast("int")).alias("roots_ok"))
+    per_model = node_ok.groupBy("model").agg(
+        F.countDistinct("tree_id").alias("trees"),
+        F.count(F.lit(1)).alias("nodes"),
+        F.count(F.when(~split, 1)).alias("leaves"),
+        F.max("depth").cast("int").alias("max_depth"),
+        F.max("feature_idx").cast("int").alias("max_feature_idx"),
+        F.min(F.col("ok").cast("int")).alias("nodes_ok"),
+    )
+    return per_model.join(tree_ok, "model").select(
+        "model", "trees", "nodes", "leaves", "max_depth", "max_feature_idx",
+        ((F.col("nodes_ok") == 1) & (F.col("roots_ok") == 1)).alias("valid"),
+    )

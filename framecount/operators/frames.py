@@ -85,15 +85,16 @@ def frame_features(
     valid records. Extra input columns named in ``keep`` are carried along.
     """
     images.use_images(records.sparkSession)
-    feats = records.select(
+    base = records.select(
         *POSITION,
         "camera_id",
         "timestamp",
         *keep,
         key_ok(F.col("key")).alias("key_ok"),
         key_to_millis(F.col("key")).alias("ts_ms"),
-        images.png_gray_tiles(F.col("value"), geometry).alias("frame"),
+        F.col("value").alias("_payload"),
     )
+    feats = images.attach(base, frame=images.png_gray_tiles(F.col("_payload"), geometry)).drop("_payload")
     reason = validation_reason(F.col("key_ok"), F.col("frame"), geometry, model_width)
     return feats.select(
         *POSITION,
@@ -110,7 +111,7 @@ def frame_features(
 
 def frame_count(tiles: Column, forest: Forest) -> Column:
     """Sum of the predicted class indexes of a frame's tiles."""
-    labels = F.transform(tiles, lambda f: forest.label_index(f))
+    labels = forest.label_indexes(tiles)
     return F.aggregate(labels, F.lit(0).cast("long"), lambda acc, x: acc + x)
 
 
@@ -137,7 +138,7 @@ def score_records(
 
 def tile_rows(feats: DataFrame) -> DataFrame:
     """One row per tile of the valid rows of :func:`frame_features`: ``tile_idx`` and ``features``."""
-    return feats.filter(F.col("reason").isNull()).select(
+    return feats.select(
         *[c for c in feats.columns if c not in ("tiles",)],
         F.posexplode("tiles").alias("tile_idx", "features"),
     )
@@ -151,14 +152,9 @@ def unique_records(scored: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     inside those partitions: a following aggregation on ``keys`` then needs no
     second exchange.
     """
-    if not keys:
-        return scored.dropDuplicates(POSITION)
     rest = [c for c in scored.columns if c not in (*keys, *POSITION)]
-    return (
-        scored.repartition(*keys)
-        .groupBy(*keys, *POSITION)
-        .agg(*[F.max(c).alias(c) for c in rest])
-    )
+    source = scored.repartition(*keys) if keys else scored
+    return source.groupBy(*keys, *POSITION).agg(*[F.max(c).alias(c) for c in rest])
 
 
 def count_per_frame(scored: DataFrame, keys: tuple[str, ...] = ("camera_id",)) -> DataFrame:
@@ -169,14 +165,19 @@ def count_per_frame(scored: DataFrame, keys: tuple[str, ...] = ("camera_id",)) -
     by ``(*keys, ts_ms)``, serves both de-duplication and the sum.
     """
     group = (*keys, "ts_ms")
-    valid = scored.filter(F.col("reason").isNull()).select(*POSITION, *group, "count")
-    per_record = unique_records(valid, group)
-    return per_record.groupBy(*group).agg(
+    per_record = unique_records(scored.select(*POSITION, *group, "reason", "count"), group)
+    valid = per_record.filter(F.col("reason").isNull())
+    return valid.groupBy(*group).agg(
         F.count(F.lit(1)).alias("frames"), F.sum("count").cast("long").alias("count")
     ).select(*keys, "ts_ms", to_timestamp(F.col("ts_ms")).alias("t"), "frames", "count")
 
 
 def quarantined(scored: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """One row per invalid record: position, camera and ``reason`` (plus ``extra`` columns)."""
-    bad = scored.filter(F.col("reason").isNotNull()).select(*POSITION, "camera_id", "reason", *extra)
-    return bad.dropDuplicates(POSITION)
+    """One row per invalid record: position, camera and ``reason`` (plus ``extra`` columns).
+
+    ``extra`` columns are kept for invalid rows only, so valid payloads never
+    travel through the de-duplication exchange.
+    """
+    bad = F.col("reason").isNotNull()
+    rows = scored.select(*POSITION, "camera_id", "reason", *[F.when(bad, F.col(c)).alias(c) for c in extra])
+    return unique_records(rows).filter(F.col("reason").isNotNull())

@@ -95,3 +95,60 @@ def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{session.run_dir(spark, 'quarantine_bad_records')}/quarantine"
     bad.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("topic", "partition", "offset", "camera_id", "reason")
+
+
+def index_count_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-frame counts as search-index documents with ids from camera and capture time.
+
+    Offline the bulk requests go to NDJSON files; the index state read back from
+    them has one document per id however often the job runs.
+    """
+    from framecount.sinks import index
+
+    counts = count_vehicles(spark, folder)
+    docs = index.count_documents(counts)
+    path = f"{session.run_dir(spark, 'index_count_documents')}/{index.DEFAULT_INDEX}"
+    index.write_index(docs, path)
+    return index.read_index(spark, path).select("camera_id", "ts_ms", "doc_id", "document")
+
+
+def rescore_counts(
+    spark: SparkSession, folder: str, table: str, models: list[str] | None = None
+) -> None:
+    """Count all frames with each model and overwrite only those models' partitions of ``table``."""
+    from framecount.operators.forest import model_names
+
+    nodes = tables.forest_nodes(spark, folder)
+    for name in models or model_names(nodes):
+        counts = count_vehicles(spark, folder, forest=load_forest(nodes, name))
+        (
+            counts.select(F.lit(name).alias("model"), "camera_id", "ts_ms", "frames", "count")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("model")
+            .parquet(table)
+        )
+
+
+def rescore_counts_with_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts per model version, stored partitioned by model."""
+    table = f"{session.run_dir(spark, 'rescore_counts_with_model')}/counts"
+    rescore_counts(spark, folder, table)
+    return spark.read.parquet(table).select("model", "camera_id", "ts_ms", "frames", "count")
+
+
+def upsert_frame_counts(spark: SparkSession, folder: str, cutoff_ms: int = 1711886400000) -> DataFrame:
+    """Counts from deliveries before ``cutoff_ms`` (broker time), then merged with the later ones.
+
+    The default cutoff is 2024-03-31 12:00 UTC.
+    """
+    from framecount.operators import upsert
+
+    scored = scored_records(spark, folder).withColumn("broker_ms", F.unix_millis("timestamp"))
+    early = frames.count_per_frame(scored.filter(F.col("broker_ms") < cutoff_ms)).drop("t")
+    late = frames.count_per_frame(scored.filter(F.col("broker_ms") >= cutoff_ms)).drop("t")
+    table = f"{session.run_dir(spark, 'upsert_frame_counts')}/counts"
+    upsert.create_table(early, table)
+    upsert.merge_counts(spark, table, late, "late-deliveries")
+    upsert.merge_counts(spark, table, late, "late-deliveries")
+    return upsert.read_table(spark, table)
