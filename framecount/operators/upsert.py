@@ -13,8 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framecount import session
+
 KEYS = ["camera_id", "ts_ms"]
 BUCKETS = 64
+TABLE_SCHEMA = "camera_id long, ts_ms long, frames long, count long, updated boolean, update_id string, bucket int"
 
 
 def _bucket(df: DataFrame, buckets: int) -> DataFrame:
@@ -33,24 +36,33 @@ def create_table(counts: DataFrame, path: str, buckets: int = BUCKETS) -> None:
     _bucket(base, buckets).write.mode("overwrite").partitionBy("bucket").parquet(path)
 
 
+def ensure_table(spark: SparkSession, path: str, buckets: int = BUCKETS) -> None:
+    """Create an empty table at ``path`` unless one exists."""
+    if not session.path_exists(spark, path):
+        empty = spark.createDataFrame([], "camera_id long, ts_ms long, frames long, count long")
+        create_table(empty, path, buckets)
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(TABLE_SCHEMA).parquet(path)
+
+
 def _log_path(path: str) -> str:
     return path.rstrip("/") + "_applied"
 
 
 def applied_updates(spark: SparkSession, path: str) -> set[str]:
     """Update ids already merged into the table (a small log, one row per update)."""
-    try:
-        log = spark.read.parquet(_log_path(path))
-    except Exception:
+    if not session.path_exists(spark, _log_path(path)):
         return set()
-    return {r["update_id"] for r in log.collect()}
+    return {r["update_id"] for r in spark.read.schema("update_id string").parquet(_log_path(path)).collect()}
 
 
 def merge_counts(spark: SparkSession, path: str, update: DataFrame, update_id: str, buckets: int = BUCKETS) -> bool:
     """Add ``update``'s frames and count to the rows with the same key; returns False if already applied."""
     if update_id in applied_updates(spark, path):
         return False
-    table = spark.read.parquet(path)
+    table = _read(spark, path)
     if table.filter(F.col("update_id") == update_id).limit(1).count() > 0:
         spark.createDataFrame([(update_id,)], "update_id string").write.mode("append").parquet(_log_path(path))
         return False
@@ -71,7 +83,7 @@ def merge_counts(spark: SparkSession, path: str, update: DataFrame, update_id: s
     staging = path.rstrip("/") + f"_staging_{update_id}"
     merged.write.mode("overwrite").parquet(staging)
     (
-        spark.read.parquet(staging)
+        spark.read.schema(TABLE_SCHEMA).parquet(staging)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
@@ -82,4 +94,4 @@ def merge_counts(spark: SparkSession, path: str, update: DataFrame, update_id: s
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*KEYS, "frames", "count", "updated")
+    return _read(spark, path).select(*KEYS, "frames", "count", "updated")

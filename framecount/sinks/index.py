@@ -47,19 +47,33 @@ def count_documents(counts: DataFrame, id_columns: tuple[str, ...] = ("camera_id
 def bulk_lines(docs: DataFrame, index: str = DEFAULT_INDEX) -> DataFrame:
     """Bulk-API request text per document: an ``index`` action by id, then the source with its keys."""
     action = F.to_json(F.struct(F.struct(F.lit(index).alias("_index"), F.col("doc_id").alias("_id")).alias("index")))
+    batch = (
+        [F.lit(',"batch_id":'), F.col("batch_id").cast("string")] if "batch_id" in docs.columns else []
+    )
     source = F.concat(
         F.expr("substring(document, 1, length(document) - 1)"),
         F.lit(',"camera_id":'),
         F.coalesce(F.col("camera_id").cast("string"), F.lit("null")),
         F.lit(',"ts_ms":'),
         F.col("ts_ms").cast("string"),
+        *batch,
         F.lit("}"),
     )
     return docs.select(F.concat_ws("\n", action, source).alias("value"))
 
 
-def write_index(docs: DataFrame, path: str | None, index: str = DEFAULT_INDEX, es_options: dict | None = None) -> None:
-    """Write documents to the index by id (connector), or as bulk NDJSON files under ``path``."""
+def write_index(
+    docs: DataFrame,
+    path: str | None,
+    index: str = DEFAULT_INDEX,
+    es_options: dict | None = None,
+    mode: str = "append",
+) -> None:
+    """Write documents to the index by id (connector), or as bulk NDJSON files under ``path``.
+
+    ``mode="overwrite"`` replaces the files under ``path``; streaming jobs use
+    one path per micro-batch so that a replayed batch rewrites its own files.
+    """
     if es_options is not None:
         (
             docs.withColumn("body", F.from_json("document", "t string, count long"))
@@ -72,7 +86,7 @@ def write_index(docs: DataFrame, path: str | None, index: str = DEFAULT_INDEX, e
             .save(index)
         )
         return
-    bulk_lines(docs, index).write.mode("append").text(path)
+    bulk_lines(docs, index).write.mode(mode).text(path)
 
 
 _SOURCE = T.StructType(
@@ -81,6 +95,7 @@ _SOURCE = T.StructType(
         T.StructField("count", T.LongType()),
         T.StructField("camera_id", T.LongType()),
         T.StructField("ts_ms", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
     ]
 )
 
@@ -95,10 +110,14 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     src = lines.filter(F.get_json_object("value", "$.index").isNull()).select(
         F.from_json("value", _SOURCE).alias("s")
     )
+    ident = F.when(
+        F.col("s.batch_id").isNull(), doc_id(F.col("s.camera_id"), F.col("s.ts_ms"))
+    ).otherwise(doc_id(F.col("s.batch_id"), F.col("s.camera_id"), F.col("s.ts_ms")))
     docs = src.select(
         F.col("s.camera_id").alias("camera_id"),
         F.col("s.ts_ms").alias("ts_ms"),
-        doc_id(F.col("s.camera_id"), F.col("s.ts_ms")).alias("doc_id"),
+        F.col("s.batch_id").alias("batch_id"),
+        ident.alias("doc_id"),
         F.to_json(F.struct(F.col("s.t").alias("t"), F.col("s.count").alias("count"))).alias("document"),
     )
     return docs.dropDuplicates(["doc_id"])
