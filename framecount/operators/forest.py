@@ -137,19 +137,19 @@ def load_forest(
 ) -> Forest:
     """Read one model from a node table into a :class:`Forest`.
 
-    The row count is checked before anything is fetched, so a node table that is
+    At most ``max_nodes + 1`` rows are ever fetched, so a node table that is
     not a model-sized dimension fails here instead of swamping the driver.
     """
     rows_df = model_nodes(nodes, model).select(
         "tree_id", "node_id", "feature_idx", "threshold", "left_id", "right_id", "probabilities"
     )
-    n = rows_df.count()
-    if n == 0:
+    rows = rows_df.limit(max_nodes + 1).collect()
+    if not rows:
         raise ValueError(f"model {model!r} has no nodes")
-    if n > max_nodes:
-        raise ValueError(f"model {model!r} has {n} nodes, more than the {max_nodes} that are compiled inline")
+    if len(rows) > max_nodes:
+        raise ValueError(f"model {model!r} has more than the {max_nodes} nodes that are compiled inline")
     trees: dict[int, dict[int, Node]] = {}
-    for r in rows_df.collect():
+    for r in rows:
         probs = tuple(float(p) for p in r["probabilities"]) if r["probabilities"] is not None else None
         trees.setdefault(int(r["tree_id"]), {})[int(r["node_id"])] = Node(
             None if r["feature_idx"] is None else int(r["feature_idx"]),
