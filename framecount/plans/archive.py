@@ -134,3 +134,35 @@ def replay_archive_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     topic_sink.publish_frames(topic_sink.as_records(staged, FRAME_TOPIC), FRAME_TOPIC, path=f"{out_dir}/topic")
     return staged
+
+
+def live_camera_ingest(spark: SparkSession, folder: str, timeout_s: float = 10.0) -> DataFrame:
+    """Fetch one snapshot per enabled camera, publish the fetched frames, quarantine the failures.
+
+    Fetched frames are decoded and re-encoded as JPEG, keyed by the fetch time
+    and published to the frame topic (offline: a Parquet stand-in). Returns one
+    row per enabled camera with the outcome of its fetch.
+    """
+    from framecount.sources.cameras import fetch_snapshots
+
+    out_dir = session.run_dir(spark, "live_camera_ingest")
+    fetch_snapshots(tables.cameras(spark, folder), timeout_s).write.mode("overwrite").parquet(f"{out_dir}/fetched")
+    fetched = spark.read.parquet(f"{out_dir}/fetched")
+    images.use_images(spark)
+    decoded = images.attach(fetched, frame=images.decode_image(F.col("payload")))
+    ok = decoded.filter(F.col("frame").isNotNull()).select(
+        "camera_id", "ts_ms", images.encode(F.col("frame"), "jpg").alias("value")
+    )
+    topic_sink.publish_frames(topic_sink.as_records(ok, FRAME_TOPIC), FRAME_TOPIC, path=f"{out_dir}/topic")
+    failed = decoded.filter(F.col("frame").isNull()).select(
+        "camera_id", "url", "ts_ms", F.coalesce(F.col("error"), F.lit("not an image")).alias("reason")
+    )
+    failed.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return decoded.select(
+        "camera_id",
+        "url",
+        "ts_ms",
+        F.col("frame").isNotNull().alias("published"),
+        F.octet_length("payload").cast("long").alias("bytes"),
+        "error",
+    )
