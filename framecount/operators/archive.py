@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from framecount.functions import images, times
 from framecount.functions.images import DEFAULT_GEOMETRY, Geometry
+from framecount.operators import quantiles
 from framecount.operators.forest import Forest
 from framecount.operators.frames import frame_count
 
@@ -93,13 +94,15 @@ def clock_skew(listing: DataFrame, zone: str = ARCHIVE_ZONE) -> DataFrame:
     t = t.filter(F.col("camera_id").isNotNull() & F.col("ts_ms").isNotNull()).withColumn(
         "lag_ms", times.epoch_millis(F.col("modificationTime")) - F.col("ts_ms")
     )
-    return t.groupBy("camera_id").agg(
+    stats = t.groupBy("camera_id").agg(
         F.count(F.lit(1)).alias("files"),
         F.count(F.when(F.col("lag_ms") < 0, 1)).alias("negative"),
         F.min("lag_ms").alias("min_lag_ms"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag_ms)").cast("long").alias("median_lag_ms"),
         F.max("lag_ms").alias("max_lag_ms"),
     )
+    med = quantiles.lower_median(t, ["camera_id"], "lag_ms").withColumnRenamed("camera_id", "_m_cam")
+    j = stats.join(med, stats["camera_id"] == med["_m_cam"], "left")
+    return j.select("camera_id", "files", "negative", "min_lag_ms", F.col("lag_ms").alias("median_lag_ms"), "max_lag_ms")
 
 
 def duplicate_files(listing: DataFrame) -> DataFrame:

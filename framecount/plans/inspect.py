@@ -130,14 +130,15 @@ def classify_tiles(spark: SparkSession, folder: str, model: str = DEFAULT_MODEL)
 def frame_brightness_series(spark: SparkSession, folder: str, geometry: Geometry = DEFAULT_GEOMETRY, dark_below: float = 0.25) -> DataFrame:
     """Mean lightness in [0, 1] over the tiles of every usable frame, and whether it is dark."""
     images.use_images(spark)
-    r = unique_frame_records(spark, folder).select(
+    r = frames.spread_small_input(tables.frame_records(spark, folder)).select(
         *POSITION, "camera_id", key_to_millis(F.col("key")).alias("ts_ms"), "value"
     )
     g = images.attach(r, frame=images.png_gray_tiles(F.col("value"), geometry, divisor=LIGHTNESS_DIVISOR))
-    g = g.filter(F.col("frame.tiles").isNotNull())
     flat = F.flatten("frame.tiles")
     mean = F.aggregate(flat, F.lit(0.0), lambda a, x: a + x) / F.size(flat)
-    return g.select(*POSITION, "camera_id", "ts_ms", mean.alias("brightness")).withColumn(
+    # One small row per delivery; repeats are resolved on these rows, not on payloads.
+    per_row = g.select(*POSITION, "camera_id", "ts_ms", mean.alias("brightness"))
+    return frames.unique_records(per_row).filter(F.col("brightness").isNotNull()).withColumn(
         "dark", F.col("brightness") < dark_below
     )
 
