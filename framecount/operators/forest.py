@@ -29,6 +29,10 @@ MODEL_INPUT_WIDTH = 96
 MAX_INLINE_NODES = 200_000
 
 
+class ModelTooLarge(ValueError):
+    """The model has more nodes than are compiled into expressions; score it by joins instead."""
+
+
 @dataclass(frozen=True)
 class Node:
     feature_idx: int | None
@@ -147,7 +151,7 @@ def load_forest(
     if not rows:
         raise ValueError(f"model {model!r} has no nodes")
     if len(rows) > max_nodes:
-        raise ValueError(f"model {model!r} has more than the {max_nodes} nodes that are compiled inline")
+        raise ModelTooLarge(f"model {model!r} has more than the {max_nodes} nodes that are compiled inline")
     trees: dict[int, dict[int, Node]] = {}
     for r in rows:
         probs = tuple(float(p) for p in r["probabilities"]) if r["probabilities"] is not None else None

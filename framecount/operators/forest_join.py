@@ -1,0 +1,60 @@
+"""Scoring with a tree model too large to compile into expressions.
+
+Every tile visits every tree, one tree level per step: the tiles' current
+nodes are joined with the node table on ``(tree_id, node_id)``; rows that
+reached a leaf keep its class shares, the others move to the child their
+feature selects. Each step is an equi-join, so the node table is never
+fetched to the driver and is shuffled or broadcast as its size decides. The
+walk's state is checkpointed after each level to keep the lineage short.
+
+Class shares are then averaged per tile in tree order and the class with the
+highest mean wins, ties to the lowest index, exactly as in the compiled path.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from framecount.operators.forest import model_nodes
+
+
+def tile_labels_by_join(tiles: DataFrame, nodes: DataFrame, model: str, keys: list[str]) -> DataFrame:
+    """``(*keys, label_index)`` for rows ``(*keys, features)`` scored by ``model`` of ``nodes``.
+
+    ``keys`` must identify a tile (for example the record position and tile index).
+    """
+    n = model_nodes(nodes, model).select(
+        "tree_id", "node_id", "feature_idx", "threshold", "left_id", "right_id", "probabilities"
+    )
+    trees = n.select("tree_id").distinct().withColumn("_model", F.lit(model))
+    n_trees = trees.count()
+    state = (
+        tiles.select(*keys, "features")
+        .withColumn("_model", F.lit(model))
+        .join(trees, "_model")
+        .drop("_model")
+        .withColumn("node_id", F.lit(0))
+    )
+    done = None
+    limit = n.count()
+    for _ in range(limit + 1):
+        step = state.join(n, ["tree_id", "node_id"]).checkpoint()
+        leaves = step.filter(F.col("feature_idx").isNull()).select(*keys, "tree_id", "probabilities")
+        done = leaves if done is None else done.unionByName(leaves)
+        go_left = F.col("features")[F.col("feature_idx")] <= F.col("threshold")
+        state = step.filter(F.col("feature_idx").isNotNull()).select(
+            *keys, "features", "tree_id", F.when(go_left, F.col("left_id")).otherwise(F.col("right_id")).alias("node_id")
+        )
+        if state.isEmpty():
+            break
+    per_tile = done.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct("tree_id", "probabilities"))).alias("_t")
+    )
+    shares = F.transform("_t", lambda t: t["probabilities"])
+    means = F.transform(
+        shares[0],
+        lambda _, c: F.aggregate(shares, F.lit(0.0), lambda acc, s: acc + s[c]) / F.lit(float(n_trees)),
+    )
+    label = (F.array_position(means, F.array_max(means)) - 1).cast("int")
+    return per_tile.select(*keys, label.alias("label_index"))

@@ -85,3 +85,21 @@ def test_stored_models(spark, data_root):
     assert res["tiles-2024-02"] is False
     with pytest.raises(ValueError):
         load_forest(damaged, "tiles-2024-02")
+
+
+def test_join_walk_equals_compiled_forest(spark, data_root):
+    from framecount.operators import frames
+    from framecount.operators.forest import ModelTooLarge
+
+    folder = os.path.join(data_root, "sf0.001")
+    nodes = spark.read.parquet(f"{folder}/forest_nodes.parquet")
+    records = spark.read.parquet(f"{folder}/frame_records.parquet")
+    with pytest.raises(ModelTooLarge):
+        load_forest(nodes, "tiles-2024-02", max_nodes=10)
+    compiled = frames.score_records(records, load_forest(nodes, "tiles-2024-02"))
+    walked = frames.score_records_by_join(records, nodes, "tiles-2024-02")
+
+    def by_pos(df):
+        return {(r["topic"], r["partition"], r["offset"]): (r["reason"], r["count"]) for r in df.collect()}
+
+    assert by_pos(walked) == by_pos(compiled)
