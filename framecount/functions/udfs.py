@@ -4,11 +4,13 @@ Pixel work (PNG decoding, crop, tiling, gray features, JPEG/PNG encoding) runs i
 small Java UDFs over ``javax.imageio`` so that it stays inside the executor JVM:
 no Python worker, no Arrow round trip, and Catalyst sees ordinary scalar calls.
 
-The Java sources ship inside this package. On first use they are compiled
-against the running PySpark's jars into a jar keyed by a hash of the sources,
-added to the session with ``ADD JAR`` (Spark ships it to executors), and each
-class is registered with ``spark.udf.registerJavaFunction``. A prebuilt jar on
-shared storage can be named with the ``spark.framecount.udfJar`` setting.
+The Java sources ship inside this package. On first use they are compiled on
+the driver, against the running PySpark's jars, into a jar keyed by a hash of
+the sources (cached under ``FRAMECOUNT_BUILD_DIR`` or the driver's temporary
+folder), added to the session with ``ADD JAR`` so that Spark ships it to the
+executors, and each class is registered with
+``spark.udf.registerJavaFunction``. A prebuilt jar can be named with the
+``spark.framecount.udfJar`` setting instead.
 """
 
 from __future__ import annotations
@@ -94,7 +96,7 @@ def _spark_jars_dir() -> str:
 def build_jar(cache_dir: str | None = None) -> str:
     """Compile the UDF sources into ``<cache_dir>/framecount-udf-<hash>.jar`` unless present."""
     cache_dir = cache_dir or os.environ.get("FRAMECOUNT_BUILD_DIR") or os.path.join(
-        os.path.expanduser("~"), ".cache", "framecount"
+        tempfile.gettempdir(), "framecount-udf"
     )
     os.makedirs(cache_dir, exist_ok=True)
     jar_path = os.path.join(cache_dir, f"framecount-udf-{_source_hash()}.jar")
