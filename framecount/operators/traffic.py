@@ -234,3 +234,27 @@ def bernoulli_sample(df: DataFrame, fraction: float, seed: int, key: list[str])
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in key])
     u = (F.pmod(h, F.lit(1 << 52)).cast("double")) / float(1 << 52)
     return df.filter(u < F.lit(fraction))
+
+
+def daily_uptime(counts: DataFrame, cameras: DataFrame) -> DataFrame:
+    """Per camera and local day: minutes with at least one countable frame, against the day's minutes.
+
+    A local day is not always 1440 minutes: a spring-forward day has 1380 and
+    an autumn day 1500. Its length is the difference of the UTC instants of
+    the two local midnights, so clock changes are counted right.
+    """
+    z = with_camera_zone(counts.filter(F.col("camera_id").isNotNull()), cameras)
+    wall = times.local_wall(F.col("ts_ms"), F.col("tz"))
+    per = z.groupBy("camera_id", "tz", F.to_date(wall).alias("day")).agg(
+        F.countDistinct(F.floor(F.col("ts_ms") / F.lit(times.MINUTE_MS))).alias("minutes_with_frames")
+    )
+    start = F.convert_timezone(F.col("tz"), F.lit("UTC"), F.col("day").cast("timestamp_ntz"))
+    end = F.convert_timezone(F.col("tz"), F.lit("UTC"), F.date_add(F.col("day"), 1).cast("timestamp_ntz"))
+    minutes = F.timestamp_diff("MINUTE", start, end).cast("long")
+    return per.select(
+        "camera_id",
+        "day",
+        "minutes_with_frames",
+        minutes.alias("day_minutes"),
+        (F.col("minutes_with_frames") / minutes).alias("uptime"),
+    )

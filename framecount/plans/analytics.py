@@ -105,3 +105,8 @@ def sampled_frame_audit(spark: SparkSession, folder: str, fraction: float = 0.01
     return traffic.bernoulli_sample(valid, fraction, seed, frames.POSITION).select(
         *frames.POSITION, "camera_id", "ts_ms", F.col("count").cast("long").alias("count")
     )
+
+
+def camera_uptime_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each local day's minutes in which a camera delivered a countable frame."""
+    return traffic.daily_uptime(count_vehicles(spark, folder), tables.cameras(spark, folder))

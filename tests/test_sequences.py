@@ -86,3 +86,33 @@ def test_trailing_window(spark):
             inside = [c for t, c in seq if ts - w < t <= ts]
             want[(cam, ts)] = (len(inside), sum(inside))
     assert got == want
+
+
+def test_daily_uptime_counts_clock_changes(spark):
+    import datetime
+    import zoneinfo
+
+    from framecount.operators.traffic import daily_uptime
+
+    berlin = zoneinfo.ZoneInfo("Europe/Berlin")
+    # Made-up frame times around the 2024 spring clock change, two per minute for some minutes.
+    base = int(datetime.datetime(2024, 3, 30, 22, 0, tzinfo=datetime.timezone.utc).timestamp() * 1000)
+    rows = [(1, base + m * 60_000 + s, 3) for m in range(0, 400, 7) for s in (0, 30_000)]
+    rows += [(2, base + m * 60_000, 1) for m in range(0, 90)]
+    counts = spark.createDataFrame(rows, "camera_id long, ts_ms long, count long")
+    cams = spark.createDataFrame([(1, "Europe/Berlin"), (3, None)], "camera_id long, tz string")
+    got = {(r["camera_id"], r["day"]): (r["minutes_with_frames"], r["day_minutes"]) for r in daily_uptime(counts, cams).collect()}
+    want = {}
+    for cam, ts, _ in rows:
+        zone = berlin if cam == 1 else datetime.timezone.utc
+        day = datetime.datetime.fromtimestamp(ts / 1000, zone).date()
+        want.setdefault((cam, day), set()).add(ts // 60_000)
+    for (cam, day), mins in want.items():
+        zone = berlin if cam == 1 else datetime.timezone.utc
+        start = datetime.datetime.combine(day, datetime.time(), zone)
+        end = datetime.datetime.combine(day + datetime.timedelta(days=1), datetime.time(), zone)
+        # Aware datetimes sharing a zone subtract as wall times; compare the instants in UTC.
+        span = end.astimezone(datetime.timezone.utc) - start.astimezone(datetime.timezone.utc)
+        want[(cam, day)] = (len(mins), int(span.total_seconds() // 60))
+    assert got == want
+    assert got[(1, datetime.date(2024, 3, 31))][1] == 1380
