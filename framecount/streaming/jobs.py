@@ -120,7 +120,10 @@ def start_event_time_counts(
     """Counts per ``(camera_id, t)`` merged across batches; records later than ``delay`` are dropped.
 
     A key's row is written once the watermark (latest capture time minus
-    ``delay``) passes it, so the output is append-only.
+    ``delay``) passes it, so the output is append-only. Because repeated
+    deliveries are dropped by a stateful step ahead of the aggregation, a
+    micro-batch discards records older than the previous batch's watermark
+    (Spark's rule for chained stateful operators).
     """
     scored = frames.score_records(records, forest).filter(F.col("reason").isNull())
     timed = scored.withColumn("t", times.to_timestamp(F.col("ts_ms"))).withWatermark("t", delay)

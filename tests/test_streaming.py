@@ -69,3 +69,49 @@ def test_dedupe_and_sliding_windows(spark, sf001, scratch):
     # Every record falls in exactly two 10-minute windows sliding by 5 minutes.
     assert windows.agg(F.sum("frames")).first()[0] == 2 * counts.agg(F.sum("frames")).first()[0]
     assert windows.agg(F.sum("count_sum")).first()[0] == 2 * counts.agg(F.sum("count")).first()[0]
+
+
+def _valid_payloads(folder, n):
+    """Payloads of n records whose PNG header says 352 x 81 (the model's frame size)."""
+    out = []
+    for r in pq.read_table(os.path.join(folder, "frame_records.parquet")).to_pylist():
+        v = r["value"]
+        if v and v[:8] == b"\x89PNG\r\n\x1a\n" and v[16:24] == bytes.fromhex("0000016000000051"):
+            out.append(v)
+        if len(out) == n:
+            return out
+    raise AssertionError("not enough frames")
+
+
+def test_event_time_counts_drop_late_records(spark, sf001, scratch):
+    import pyarrow as pa
+
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    payloads = _valid_payloads(sf001, 6)
+    t0 = 1711800000000  # 2024-03-30 12:00 UTC
+    minute, hour = 60_000, 3_600_000
+    # Made-up deliveries: (file, offset, capture time). With de-duplication ahead of the
+    # aggregation, a batch drops rows older than the previous batch's watermark, so the
+    # late record comes one file after the watermark (latest time - 10 min) has passed it.
+    plan = [(0, 1, t0), (0, 2, t0), (0, 3, t0 + minute), (1, 4, t0 + hour), (2, 6, t0 + 2 * hour), (3, 5, t0 + minute)]
+    schema = pq.read_schema(os.path.join(sf001, "frame_records.parquet"))
+    for f in range(4):
+        rows = [
+            {
+                "topic": "t", "partition": 0, "offset": off, "key": ts.to_bytes(8, "big", signed=True),
+                "value": payloads[off - 1], "timestamp": None, "timestamp_type": 0, "camera_id": 7, "headers": [],
+            }
+            for ff, off, ts in plan if ff == f
+        ]
+        path = os.path.join(src, f"frame_records-{f}.parquet")
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), path)
+        os.utime(path, (1_700_000_000 + 60 * f, 1_700_000_000 + 60 * f))  # files arrive in this order
+    forest = load_forest(spark.read.parquet(f"{sf001}/forest_nodes.parquet"))
+    out = os.path.join(scratch, "out")
+    jobs.run_to_end(jobs.start_event_time_counts(tables.frame_record_stream(spark, src), forest, out, trigger=jobs.AVAILABLE_NOW))
+    got = {(r["camera_id"], int(r["t"].timestamp() * 1000)): r["frames"] for r in spark.read.parquet(f"{out}/counts").collect()}
+    assert got[(7, t0)] == 2
+    assert got[(7, t0 + minute)] == 1  # the late copy of this capture minute was dropped
+    assert got[(7, t0 + hour)] == 1
+    assert (7, t0 + 2 * hour) not in got  # still held: the watermark has not passed it
