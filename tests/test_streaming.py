@@ -115,3 +115,41 @@ def test_event_time_counts_drop_late_records(spark, sf001, scratch):
     assert got[(7, t0 + minute)] == 1  # the late copy of this capture minute was dropped
     assert got[(7, t0 + hour)] == 1
     assert (7, t0 + 2 * hour) not in got  # still held: the watermark has not passed it
+
+
+def test_congestion_alerts_match_arrival_order_runs(spark, sf01, scratch):
+    from framecount.operators import frames
+
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    t = pq.read_table(os.path.join(sf01, "frame_records.parquet")).sort_by(
+        [("timestamp", "ascending"), ("partition", "ascending"), ("offset", "ascending")]
+    )
+    n = t.num_rows
+    for i in range(3):
+        path = os.path.join(src, f"frame_records-{i}.parquet")
+        pq.write_table(t.slice(i * n // 3, (i + 1) * n // 3 - i * n // 3), path)
+        os.utime(path, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
+    forest = load_forest(spark.read.parquet(f"{sf01}/forest_nodes.parquet"))
+    threshold = 8
+    out = os.path.join(scratch, "alerts")
+    stream = tables.frame_record_stream(spark, src)
+    jobs.run_to_end(jobs.start_congestion_alerts(stream, forest, out, threshold=threshold, trigger=jobs.AVAILABLE_NOW))
+    got = {(r["topic"], r["partition"], r["offset"]) for r in spark.read.parquet(f"{out}/alerts").collect()}
+
+    scored = frames.unique_records(
+        frames.score_records(spark.read.parquet(f"{sf01}/frame_records.parquet"), forest).select(
+            *frames.POSITION, "camera_id", "timestamp", "reason", "count"
+        )
+    ).filter("reason IS NULL AND camera_id IS NOT NULL")
+    by_cam = {}
+    for r in scored.collect():
+        by_cam.setdefault(r["camera_id"], []).append(r)
+    want = set()
+    for rows in by_cam.values():
+        run = 0
+        for r in sorted(rows, key=lambda r: (r["timestamp"], r["partition"], r["offset"])):
+            run = run + 1 if r["count"] >= threshold else 0
+            if run == 3:
+                want.add((r["topic"], r["partition"], r["offset"]))
+    assert want and got == want
