@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from framecount.operators.forest import CLASS_NAMES
 
-NODE_COLUMNS = ["model", "tree_id", "node_id", "feature_idx", "threshold", "left_id", "right_id", "probabilities"]
-
-
 def as_training_rows(tiles: DataFrame, n_classes: int = len(CLASS_NAMES)) -> DataFrame:
     """``features`` as an MLlib vector and ``label`` as a double declared nominal with ``n_classes`` values.
 

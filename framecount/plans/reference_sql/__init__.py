@@ -22,6 +22,10 @@ STATEMENTS = {
     "duplicate_archive_files": "identical_archive_files.sql",
     "label_agreement": "label_votes.sql",
     "frozen_camera_runs": "frozen_runs.sql",
+    "archive_capture_times": "archive_name_times.sql",
+    "capture_clock_skew": "upload_lag.sql",
+    "archive_stream_match": "archive_record_pairs.sql",
+    "missing_from_stream": "unmatched_archive_files.sql",
 }
 
 
