@@ -166,3 +166,8 @@ def live_camera_ingest(spark: SparkSession, folder: str, timeout_s: float = 10.0
         F.octet_length("payload").cast("long").alias("bytes"),
         "error",
     )
+
+
+def archive_backfill_counts_from_folder(spark: SparkSession, root: str, nodes: DataFrame) -> DataFrame:
+    """Backfill counts for a snapshot folder, listed (recursively) as binary files."""
+    return archive_backfill_counts_from(spark, archive.read_archive(spark, root), nodes)
