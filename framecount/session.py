@@ -23,6 +23,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # A compressed frame of a few KB becomes ~100 KB of pixels and a few ms of decoding:
+    # smaller scan splits than the 128 MB default keep decode tasks short and even.
+    "spark.sql.files.maxPartitionBytes": "64m",
     # Streaming de-duplication keeps every seen topic position; keep that state off-heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
