@@ -153,3 +153,69 @@ def test_congestion_alerts_match_arrival_order_runs(spark, sf01, scratch):
             if run == 3:
                 want.add((r["topic"], r["partition"], r["offset"]))
     assert want and got == want
+
+
+def _write_batches(src, sf001, plan, cameras=None):
+    """Write made-up deliveries ``(file, offset, capture time[, camera])`` as ordered files."""
+    import pyarrow as pa
+
+    payloads = _valid_payloads(sf001, 4)
+    schema = pq.read_schema(os.path.join(sf001, "frame_records.parquet"))
+    for f in sorted({p[0] for p in plan}):
+        rows = [
+            {
+                "topic": "t", "partition": 0, "offset": p[1], "key": p[2].to_bytes(8, "big", signed=True),
+                "value": payloads[(p[1] - 1) % len(payloads)], "timestamp": None, "timestamp_type": 0,
+                "camera_id": p[3] if len(p) > 3 else 7, "headers": [],
+            }
+            for p in plan if p[0] == f
+        ]
+        path = os.path.join(src, f"frame_records-{f}.parquet")
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), path)
+        os.utime(path, (1_700_000_000 + 60 * f, 1_700_000_000 + 60 * f))
+
+
+def test_equal_keys_in_two_batches_are_two_documents(spark, sf001, scratch):
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    t0 = 1711800000000
+    # Made-up deliveries: the same capture time twice in batch 0 and once more in batch 1.
+    _write_batches(src, sf001, [(0, 1, t0), (0, 2, t0), (1, 3, t0), (1, 4, t0 + 60_000)])
+    forest = load_forest(spark.read.parquet(f"{sf001}/forest_nodes.parquet"))
+    out = os.path.join(scratch, "out")
+    jobs.run_to_end(jobs.start_vehicle_counts(tables.frame_record_stream(spark, src), forest, out, trigger=jobs.AVAILABLE_NOW, preview=lambda df, n: None))
+    docs = {(r["camera_id"], r["ts_ms"]): r["documents"] for r in jobs.vehicle_count_totals(spark, out).collect()}
+    assert docs == {(7, t0): 2, (7, t0 + 60_000): 1}
+    per_batch = spark.read.parquet(f"{out}/counts").filter(F.col("ts_ms") == t0)
+    assert sorted((r["batch_id"], r["frames"]) for r in per_batch.collect()) == [(0, 2), (1, 1)]
+
+
+def test_stream_quarantine_equals_batch(spark, sf001, scratch):
+    from framecount.operators import frames
+
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    _split_records(sf001, src, 3)
+    forest = load_forest(spark.read.parquet(f"{sf001}/forest_nodes.parquet"))
+    out = os.path.join(scratch, "q")
+    jobs.run_to_end(jobs.start_quarantine(tables.frame_record_stream(spark, src), forest, out, trigger=jobs.AVAILABLE_NOW))
+    got = sorted((r["offset"], r["partition"], r["reason"]) for r in spark.read.parquet(f"{out}/quarantine").collect())
+    batch = frames.quarantined(frames.score_records(spark.read.parquet(f"{sf001}/frame_records.parquet"), forest))
+    assert got == sorted((r["offset"], r["partition"], r["reason"]) for r in batch.collect())
+
+
+def test_stale_camera_alerts(spark, sf001, scratch):
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    t0, minute = 1711800000000, 60_000
+    # Made-up feeds: camera 7 pauses 25 minutes inside batch 0 and then stops;
+    # camera 8 keeps sending, which moves the watermark past camera 7's silence.
+    plan = [(0, 1, t0, 7), (0, 2, t0 + 25 * minute, 7), (0, 3, t0, 8)]
+    plan += [(1, 4 + i, t0 + (5 + 5 * i) * minute, 8) for i in range(12)]
+    _write_batches(src, sf001, plan)
+    out = os.path.join(scratch, "stale")
+    jobs.run_to_end(jobs.start_stale_cameras(tables.frame_record_stream(spark, src), out, trigger=jobs.AVAILABLE_NOW))
+    alerts = {(r["camera_id"], r["kind"], r["last_ts_ms"]) for r in spark.read.parquet(f"{out}/alerts").collect()}
+    assert (7, "gap", t0) in alerts
+    assert (7, "silent", t0 + 25 * minute) in alerts
+    assert not any(cam == 8 and kind == "gap" for cam, kind, _ in alerts)
