@@ -219,3 +219,31 @@ def test_stale_camera_alerts(spark, sf001, scratch):
     assert (7, "gap", t0) in alerts
     assert (7, "silent", t0 + 25 * minute) in alerts
     assert not any(cam == 8 and kind == "gap" for cam, kind, _ in alerts)
+
+
+def test_sliding_windows_match_records(spark, sf001, scratch):
+    from framecount.operators import frames
+
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    _split_records(sf001, src, 2)
+    forest = load_forest(spark.read.parquet(f"{sf001}/forest_nodes.parquet"))
+    out = os.path.join(scratch, "sliding")
+    jobs.run_to_end(jobs.start_sliding_counts(tables.frame_record_stream(spark, src), forest, out, trigger=jobs.AVAILABLE_NOW))
+    got = {
+        (r["camera_id"], int(r["window_start"].timestamp() * 1000)): (r["frames"], r["count_sum"])
+        for r in jobs.sliding_counts(spark, out).collect()
+    }
+    scored = frames.unique_records(
+        frames.score_records(spark.read.parquet(f"{sf001}/frame_records.parquet"), forest).select(
+            *frames.POSITION, "camera_id", "ts_ms", "reason", "count"
+        )
+    ).filter("reason IS NULL AND camera_id IS NOT NULL")
+    five = 300_000
+    want = {}
+    for r in scored.collect():
+        first = r["ts_ms"] - r["ts_ms"] % five
+        for start in (first, first - five):
+            f, c = want.get((r["camera_id"], start), (0, 0))
+            want[(r["camera_id"], start)] = (f + 1, c + r["count"])
+    assert got == want

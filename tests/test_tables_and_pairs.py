@@ -82,3 +82,27 @@ def test_sample_is_seeded_and_partition_free(spark):
     b = {r["id"] for r in bernoulli_sample(df.repartition(11), 0.01, 5, ["id", "k"]).collect()}
     assert a == b
     assert abs(len(a) - 200) < 4 * math.sqrt(20000 * 0.01 * 0.99)
+
+
+def test_near_duplicates_on_frames_equal_all_pairs(spark, sf01):
+    import numpy as np
+
+    from framecount.plans import feeds, inspect
+
+    got = {
+        (r["camera_id"], r["partition_a"], r["offset_a"], r["partition_b"], r["offset_b"])
+        for r in feeds.near_duplicate_frames(spark, sf01).collect()
+    }
+    tiles = inspect.gray_features(spark, sf01).filter(F.col("camera_id").isNotNull()).collect()
+    vecs = {}
+    for r in tiles:
+        vecs.setdefault((r["topic"], r["camera_id"], r["partition"], r["offset"]), {})[r["tile_idx"]] = r["features"]
+    frames = [(k, np.concatenate([v[i] for i in range(16)])) for k, v in vecs.items() if len(v) == 16]
+    want = set()
+    for (ka, va), (kb, vb) in itertools.combinations(frames, 2):
+        if ka[:2] != kb[:2] or len(va) != len(vb):
+            continue
+        if float(np.sqrt(((va - vb) ** 2).sum())) <= 1e-4:
+            lo, hi = sorted((ka, kb), key=lambda k: (k[2], k[3]))
+            want.add((ka[1], lo[2], lo[3], hi[2], hi[3]))
+    assert want and got == want
