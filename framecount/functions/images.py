@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from framecount.functions.udfs import register_image_functions
 
-# Divisor of the reference's gray value (min/255 + max/255) / 510, which is the
-# HSL lightness divided by 255 once more; features therefore lie in [0, 1/255].
-REFERENCE_GRAY_DIVISOR = 510.0
+# Divisor of the tile model's gray feature (min/255 + max/255) / 510: HSL lightness
+# divided by 255 once more, the scale the model was trained on; features lie in [0, 1/255].
+MODEL_GRAY_DIVISOR = 510.0
 # Divisor giving plain lightness in [0, 1].
 LIGHTNESS_DIVISOR = 2.0
 
@@ -99,7 +99,7 @@ def tiles(frame: Column, geometry: Geometry = DEFAULT_GEOMETRY) -> Column:
 
 
 def gray_tiles(
-    frame: Column, geometry: Geometry = DEFAULT_GEOMETRY, divisor: float = REFERENCE_GRAY_DIVISOR
+    frame: Column, geometry: Geometry = DEFAULT_GEOMETRY, divisor: float = MODEL_GRAY_DIVISOR
 ) -> Column:
     """One gray feature vector per tile, in tile order, from a decoded frame."""
     return _call(
@@ -116,7 +116,7 @@ def gray_tiles(
 
 
 def png_gray_tiles(
-    payload: Column, geometry: Geometry = DEFAULT_GEOMETRY, divisor: float = REFERENCE_GRAY_DIVISOR
+    payload: Column, geometry: Geometry = DEFAULT_GEOMETRY, divisor: float = MODEL_GRAY_DIVISOR
 ) -> Column:
     """Fused decode, crop, tile and gray: ``struct<width, height, tiles>``.
 

@@ -61,7 +61,7 @@ def _batch_dir(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
-# -- the reference job: per-batch counts, preview and index ---------------------
+# -- the counting job: per-batch counts, preview and index ----------------------
 
 
 def start_vehicle_counts(
@@ -78,7 +78,7 @@ def start_vehicle_counts(
     Per batch: invalid records go to ``quarantine/``, the batch's counts per
     ``(camera_id, ts_ms)`` to ``counts/`` and, as documents with ids from
     ``(batch, camera_id, ts_ms)``, to the index under ``index/``. Equal keys in
-    different batches stay separate documents, as in the original job.
+    different batches stay separate documents: the index shows what each batch saw.
     """
     scored = frames.score_records(_unique(records), forest)
 

@@ -1,4 +1,4 @@
-"""Independent PNG encode/decode in plain Python, used only as a test reference.
+"""Independent PNG encode/decode in plain Python, used only as a check in tests.
 
 The encoder writes 8-bit gray, RGB or RGBA images with filter type 0. The
 decoder handles those colour types with all five scanline filters, and applies
@@ -111,7 +111,7 @@ def decode_png(data: bytes):
 
 
 def gray_tiles(width: int, height: int, rgb: bytes, right=320, top=33, rows=4, cols=4, divisor=510.0):
-    """Reference gray features per tile (row-major tiles, row-major pixels)."""
+    """Expected gray features per tile (row-major tiles, row-major pixels)."""
     tw, th = (width - right) // cols, (height - top) // rows
     tiles = []
     for r in range(rows):
@@ -127,7 +127,7 @@ def gray_tiles(width: int, height: int, rgb: bytes, right=320, top=33, rows=4, c
 
 
 def forest_label(trees: dict, feats: list[float]) -> int:
-    """Reference classification: mean leaf shares over trees, argmax with ties to the lowest class."""
+    """Plain classification: mean leaf shares over trees, argmax with ties to the lowest class."""
     sums = None
     for tid in sorted(trees):
         nodes = trees[tid]

@@ -35,7 +35,7 @@ def _trees(rows):
     return trees
 
 
-def test_predictions_match_reference(spark):
+def test_predictions_match_plain_tree_walk(spark):
     nodes = spark.createDataFrame(SMALL_FOREST, NODE_SCHEMA)
     forest = load_forest(nodes, "m", n_features=3)
     vecs = [[a, b, c] for a in (0.0, 1.0) for b in (0.0, 1.0) for c in (0.0, 1.0)]

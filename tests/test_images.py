@@ -8,7 +8,7 @@ from framecount.functions.images import Geometry
 
 from pngkit import decode_png, encode_png, rgb_png, srgb_gray
 
-# Gray-feature goldens of the original unit tests: every value is k / 130050 with
+# Gray-feature goldens for a 4x4 and a 9x9 image: every value is k / 130050 with
 # k = min(r,g,b) + max(r,g,b). Grids in row-major order, 4x4 and 9x9 pixels.
 GOLDEN_4x4 = [
     435, 387, 347, 353,
@@ -61,7 +61,7 @@ def test_bad_payloads_do_not_decode(spark):
     assert got == [True, False, False, False, False, False, False]
 
 
-def test_pixels_are_bgr_and_match_reference_decoder(spark):
+def test_pixels_are_bgr_and_match_plain_decoder(spark):
     png = rgb_png(7, 3, lambda x, y: (200 + x, 10 * y, 3))
     d = _frames(spark, [png]).select(images.decode_png(F.col("payload")).alias("f")).first()["f"]
     w, h, rgb = decode_png(png)
