@@ -63,3 +63,70 @@ def test_road_correlation(spark):
     for k, (road, hours, corr) in want.items():
         assert got[k][:2] == (road, hours)
         assert (corr is None and got[k][2] is None) or abs(got[k][2] - corr) < 1e-9
+
+
+def test_daily_hourly_anomalies_top_last_seen_quantiles(spark):
+    import datetime
+    import statistics
+    import zoneinfo
+
+    rnd = random.Random(8)
+    t0 = int(datetime.datetime(2024, 3, 30, 20, 0, tzinfo=datetime.timezone.utc).timestamp() * 1000)
+    rows = []
+    for cam in (1, 2, 3, None, 9):
+        for i in range(60):
+            rows.append((cam, t0 + i * 11 * 60_000 + (cam or 0), 1, rnd.choice([0, 1, 2, 3, 30]) if cam == 1 else rnd.randrange(10)))
+    counts = spark.createDataFrame(rows, "camera_id long, ts_ms long, frames long, count long")
+    # Made-up registry: camera 2 without zone, camera 9 unregistered, camera 12 never sends.
+    cams = spark.createDataFrame(
+        [(1, "Europe/Berlin", True), (2, None, True), (3, "America/New_York", False), (12, "UTC", None)],
+        "camera_id long, tz string, enabled boolean",
+    )
+    zones = {1: "Europe/Berlin", 3: "America/New_York"}
+
+    def local(cam, ts):
+        return datetime.datetime.fromtimestamp(ts / 1000, zoneinfo.ZoneInfo(zones.get(cam, "UTC")))
+
+    daily = {(r["camera_id"], r["day"]): (r["rows"], r["count_sum"], r["count_max"]) for r in traffic.daily_counts(counts, cams).collect()}
+    want = {}
+    for cam, ts, _, c in rows:
+        k = (cam, local(cam, ts).date())
+        n, s, m = want.get(k, (0, 0, 0))
+        want[k] = (n + 1, s + c, max(m, c))
+    assert daily == want
+
+    hourly = {(r["camera_id"], r["hour"]): r["rows"] for r in traffic.hourly_profile(counts, cams).collect()}
+    want_h = {}
+    for cam, ts, _, _ in rows:
+        if cam is not None:
+            want_h[(cam, local(cam, ts).hour)] = want_h.get((cam, local(cam, ts).hour), 0) + 1
+    assert hourly == want_h
+
+    anomalies = {(r["camera_id"], r["ts_ms"]) for r in traffic.anomalies(counts).collect()}
+    want_a = set()
+    for cam in (1, 2, 3, 9):
+        vals = [(ts, c) for k, ts, _, c in rows if k == cam]
+        mean = statistics.fmean(c for _, c in vals)
+        std = statistics.pstdev(c for _, c in vals)
+        want_a |= {(cam, ts) for ts, c in vals if std > 0 and abs(c - mean) > 3 * std}
+    assert anomalies == want_a
+
+    top = [(r["rank"], r["camera_id"]) for r in traffic.top_cameras(counts, 2).orderBy("rank").collect()]
+    totals = sorted(((sum(c for k, _, _, c in rows if k == cam), cam) for cam in (1, 2, 3, 9)), key=lambda x: (-x[0], x[1]))
+    assert top == [(1, totals[0][1]), (2, totals[1][1])]
+
+    seen = {r["camera_id"]: (r["last_ts_ms"], r["silent"]) for r in traffic.last_seen(counts, cams).collect()}
+    end = max(ts for _, ts, _, _ in rows)
+    assert seen[12] == (None, True)
+    for cam in (1, 2, 3):
+        last = max(ts for k, ts, _, _ in rows if k == cam)
+        assert seen[cam] == (last, end - last > HOUR)
+    assert set(seen) == {1, 2, 3, 12}
+
+    for r in traffic.count_quantiles(counts).collect():
+        vals = sorted(c for k, _, _, c in rows if k == r["camera_id"])
+        n = len(vals)
+        assert r["rows"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            assert sum(v <= r[col] for v in vals) >= (q - 0.01) * n
+            assert sum(v >= r[col] for v in vals) >= (1 - q - 0.01) * n
