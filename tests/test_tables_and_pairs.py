@@ -106,3 +106,35 @@ def test_near_duplicates_on_frames_equal_all_pairs(spark, sf01):
             lo, hi = sorted((ka, kb), key=lambda k: (k[2], k[3]))
             want.add((ka[1], lo[2], lo[3], hi[2], hi[3]))
     assert want and got == want
+
+
+def test_approx_distinct_payloads_within_five_percent(spark, sf01):
+    import datetime
+    import hashlib
+    import os
+    import struct
+
+    import pyarrow.parquet as pq
+
+    from framecount.plans import feeds
+
+    seen, exact = set(), {}
+    for r in pq.read_table(os.path.join(sf01, "frame_records.parquet")).to_pylist():
+        pos = (r["topic"], r["partition"], r["offset"])
+        if pos in seen:
+            continue
+        seen.add(pos)
+        if r["camera_id"] is None or r["key"] is None or len(r["key"]) != 8 or not r["value"]:
+            continue
+        ts = struct.unpack(">q", r["key"])[0]
+        day = (datetime.datetime(1970, 1, 1) + datetime.timedelta(milliseconds=ts)).date()
+        recs, digests = exact.get((r["camera_id"], day), (0, set()))
+        digests.add(hashlib.sha256(r["value"]).hexdigest())
+        exact[(r["camera_id"], day)] = (recs + 1, digests)
+    got = {(r["camera_id"], r["day"]): (r["records"], r["distinct_payloads"]) for r in feeds.approx_distinct_payloads(spark, sf01).collect()}
+    assert set(got) == set(exact)
+    close = 0
+    for k, (recs, digests) in exact.items():
+        assert got[k][0] == recs
+        close += abs(got[k][1] - len(digests)) <= max(1, round(0.05 * len(digests)))
+    assert close >= 0.95 * len(exact)
