@@ -115,3 +115,38 @@ def test_flagship_plan_shuffles_no_pixels(spark, sf001):
     assert len(keyed) == 1
     assert all("value" not in e for e in keyed)
     assert df.filter(F.col("frames") < 1).count() == 0
+
+
+def test_confusion_matrix_matches_brute_force(spark, data_root):
+    from framecount.plans import model as model_plans
+
+    from pngkit import decode_png as plain_decode
+
+    folder = os.path.join(data_root, "sf0.01")
+    labels = {}
+    seen = set()
+    for r in pq.read_table(os.path.join(folder, "tile_labels.parquet")).to_pylist():
+        if r["label_id"] in seen:
+            continue
+        seen.add(r["label_id"])
+        if r["cars"] in (0, 1, 2):
+            labels.setdefault((r["path"], r["tile_idx"]), []).append(r["cars"])
+    truth = {}
+    for k, votes in labels.items():
+        tally = collections.Counter(votes).most_common()
+        if len(tally) == 1 or tally[0][1] > tally[1][1]:
+            truth[k] = tally[0][0]
+    files = {r["path"]: r["content"] for r in pq.read_table(os.path.join(folder, "archive_files.parquet")).to_pylist()}
+    want = collections.Counter()
+    for name in ("tiles-2024-02", "tiles-2024-03"):
+        trees = _trees(folder, name)
+        for (path, tile), cls in truth.items():
+            dec = plain_decode(files.get(path))
+            if dec is None:
+                continue
+            w, h, rgb = dec
+            if w < 324 or h < 37 or ((w - 320) // 4) * ((h - 33) // 4) != 96:
+                continue
+            want[(name, cls, forest_label(trees, gray_tiles(w, h, rgb)[tile]))] += 1
+    got = {(r["model"], r["true_class"], r["predicted_class"]): r["tiles"] for r in model_plans.evaluate_tile_classifier(spark, folder).collect()}
+    assert got == dict(want) and got
