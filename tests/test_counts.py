@@ -150,3 +150,45 @@ def test_confusion_matrix_matches_brute_force(spark, data_root):
             want[(name, cls, forest_label(trees, gray_tiles(w, h, rgb)[tile]))] += 1
     got = {(r["model"], r["true_class"], r["predicted_class"]): r["tiles"] for r in model_plans.evaluate_tile_classifier(spark, folder).collect()}
     assert got == dict(want) and got
+
+
+def test_archive_backfill_matches_brute_force(spark, data_root):
+    import datetime
+    import hashlib
+    import re
+    import zoneinfo
+
+    from framecount.plans import archive as archive_plans
+
+    from pngkit import decode_png as plain_decode
+
+    folder = os.path.join(data_root, "sf0.01")
+    berlin = zoneinfo.ZoneInfo("Europe/Berlin")
+    trees = _trees(folder)
+    seen, want = set(), collections.defaultdict(lambda: [0, 0])
+    for r in pq.read_table(os.path.join(folder, "archive_files.parquet")).to_pylist():
+        name = r["path"].rsplit("/", 1)[-1]
+        stamp = name[16:30]
+        if not re.fullmatch(r"[0-9]{14}", stamp) or int(stamp[12:14]) > 59:
+            continue
+        try:
+            wall = datetime.datetime.strptime(stamp, "%Y%m%d%H%M%S")
+        except ValueError:
+            continue
+        # fold=0: a skipped time keeps the earlier offset, a repeated time takes the earlier instant.
+        ts = int(wall.replace(tzinfo=berlin, fold=0).timestamp() * 1000)
+        cam = int(name[2:15]) if name.startswith("cm") and re.fullmatch(r"[0-9]{13}", name[2:15]) else None
+        dec = plain_decode(r["content"])
+        if dec is None:
+            continue
+        w, h, rgb = dec
+        if w < 324 or h < 37 or ((w - 320) // 4) * ((h - 33) // 4) != 96:
+            continue
+        ident = (name, hashlib.sha256(r["content"]).hexdigest())
+        if ident in seen:
+            continue
+        seen.add(ident)
+        want[(cam, ts)][0] += 1
+        want[(cam, ts)][1] += sum(forest_label(trees, f) for f in gray_tiles(w, h, rgb))
+    got = {(r["camera_id"], r["ts_ms"]): (r["frames"], r["count"]) for r in archive_plans.archive_backfill_counts(spark, folder).collect()}
+    assert got == {k: tuple(v) for k, v in want.items()} and got
