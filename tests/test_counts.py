@@ -192,3 +192,33 @@ def test_archive_backfill_matches_brute_force(spark, data_root):
         want[(cam, ts)][1] += sum(forest_label(trees, f) for f in gray_tiles(w, h, rgb))
     got = {(r["camera_id"], r["ts_ms"]): (r["frames"], r["count"]) for r in archive_plans.archive_backfill_counts(spark, folder).collect()}
     assert got == {k: tuple(v) for k, v in want.items()} and got
+
+
+def test_replay_records(spark, data_root):
+    import hashlib
+
+    from framecount.functions import images
+    from framecount.plans import archive as archive_plans
+
+    from pngkit import decode_png as plain_decode
+
+    folder = os.path.join(data_root, "sf0.01")
+    times = {r["path"]: r["ts_ms"] for r in archive_plans.archive_capture_times(spark, folder).collect()}
+    first = {}
+    for r in pq.read_table(os.path.join(folder, "archive_files.parquet")).to_pylist():
+        ident = (r["path"].rsplit("/", 1)[-1], hashlib.sha256(r["content"]).hexdigest())
+        if times[r["path"]] is not None and plain_decode(r["content"]) is not None:
+            first[ident] = min(first.get(ident, r["path"]), r["path"])
+    recs = archive_plans.replay_archive_to_topic(spark, folder)
+    images.use_images(spark)
+    rows = recs.select("path", "ts_ms", "key", images.decode_image(F.col("value")).alias("j")).collect()
+    assert sorted(r["path"] for r in rows) == sorted(first.values())
+    sources = {r["path"]: r["content"] for r in pq.read_table(os.path.join(folder, "archive_files.parquet")).to_pylist()}
+    for r in rows:
+        assert r["ts_ms"] == times[r["path"]]
+        assert struct.unpack(">q", bytes(r["key"]))[0] == r["ts_ms"]
+        w, h, rgb = plain_decode(sources[r["path"]])
+        assert (r["j"]["width"], r["j"]["height"]) == (w, h)
+        bgr = bytes(r["j"]["data"])
+        diff = sum(abs(bgr[i] - rgb[i - i % 3 + 2 - i % 3]) for i in range(len(bgr))) / len(bgr)
+        assert diff <= 16
