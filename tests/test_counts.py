@@ -222,3 +222,36 @@ def test_replay_records(spark, data_root):
         bgr = bytes(r["j"]["data"])
         diff = sum(abs(bgr[i] - rgb[i - i % 3 + 2 - i % 3]) for i in range(len(bgr))) / len(bgr)
         assert diff <= 16
+
+
+def test_feature_summary_matches_brute_force(spark, sf001):
+    import statistics
+
+    from framecount.plans import model as model_plans
+
+    from pngkit import decode_png as plain_decode
+
+    seen, columns = set(), [[] for _ in range(96)]
+    for r in pq.read_table(os.path.join(sf001, "frame_records.parquet")).to_pylist():
+        pos = (r["topic"], r["partition"], r["offset"])
+        if pos in seen:
+            continue
+        seen.add(pos)
+        if r["key"] is None or len(r["key"]) != 8:
+            continue
+        dec = plain_decode(r["value"]) if r["value"] else None
+        if dec is None:
+            continue
+        w, h, rgb = dec
+        if w < 324 or h < 37 or ((w - 320) // 4) * ((h - 33) // 4) != 96:
+            continue
+        for tile in gray_tiles(w, h, rgb):
+            for i, v in enumerate(tile):
+                columns[i].append(v)
+    got = {r["feature_idx"]: r for r in model_plans.feature_summary_stats(spark, sf001).collect()}
+    assert set(got) == set(range(96))
+    for i, vals in enumerate(columns):
+        r = got[i]
+        assert r["n"] == len(vals) and r["min"] == min(vals) and r["max"] == max(vals)
+        assert abs(r["mean"] - statistics.fmean(vals)) < 1e-12
+        assert abs(r["std"] - statistics.pstdev(vals)) < 1e-12
