@@ -5,7 +5,7 @@ small Java UDFs over ``javax.imageio`` so that it stays inside the executor JVM:
 no Python worker, no Arrow round trip, and Catalyst sees ordinary scalar calls.
 
 The Java sources ship inside this package. On first use they are compiled on
-the driver, against the running PySpark's jars, into a jar keyed by a hash of
+the driver, against the running JVM's class path, into a jar keyed by a hash of
 the sources (cached under ``FRAMECOUNT_BUILD_DIR`` or the driver's temporary
 folder), added to the session with ``ADD JAR`` so that Spark ships it to the
 executors, and each class is registered with
@@ -87,14 +87,13 @@ def _source_hash() -> str:
     return h.hexdigest()[:16]
 
 
-def _spark_jars_dir() -> str:
-    import pyspark
+def class_path(spark: SparkSession) -> str:
+    """The running JVM's class path: where Spark's own classes are, however PySpark was loaded."""
+    return spark.sparkContext._jvm.java.lang.System.getProperty("java.class.path")
 
-    return os.path.join(os.path.dirname(pyspark.__file__), "jars")
 
-
-def build_jar(cache_dir: str | None = None) -> str:
-    """Compile the UDF sources into ``<cache_dir>/framecount-udf-<hash>.jar`` unless present."""
+def build_jar(classes_of: str, cache_dir: str | None = None) -> str:
+    """Compile the UDF sources against a class path into ``<cache_dir>/framecount-udf-<hash>.jar`` unless present."""
     cache_dir = cache_dir or os.environ.get("FRAMECOUNT_BUILD_DIR") or os.path.join(
         tempfile.gettempdir(), "framecount-udf"
     )
@@ -111,12 +110,14 @@ def build_jar(cache_dir: str | None = None) -> str:
         "--release",
         "17",
         "-cp",
-        os.path.join(_spark_jars_dir(), "*"),
+        classes_of,
         "-d",
         classes,
         *_sources(),
     ]
-    subprocess.run(cmd, check=True, capture_output=True, timeout=300)
+    compiled = subprocess.run(cmd, capture_output=True, text=True, timeout=300)
+    if compiled.returncode:
+        raise RuntimeError(f"the image functions do not compile:\n{compiled.stderr[-4000:]}")
     staged = os.path.join(build, "udf.jar")
     with zipfile.ZipFile(staged, "w", zipfile.ZIP_DEFLATED) as jar:
         jar.writestr("META-INF/MANIFEST.MF", "Manifest-Version: 1.0\n")
@@ -133,7 +134,7 @@ def register_image_functions(spark: SparkSession) -> None:
     with _LOCK:
         if spark.catalog.functionExists("fc_png_gray_tiles"):
             return
-        jar = spark.conf.get("spark.framecount.udfJar", None) or build_jar()
+        jar = spark.conf.get("spark.framecount.udfJar", None) or build_jar(class_path(spark))
         spark.sql(f"ADD JAR '{jar}'")
         for name, (cls, rtype) in FUNCTIONS.items():
             spark.udf.registerJavaFunction(name, cls, rtype)

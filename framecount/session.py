@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +42,30 @@ def builder(master: str = "local[*]", app_name: str = "framecount", shuffle_part
     return b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package's Python modules to the executors, once per application.
+
+    Functions that run in Python workers are pickled by name, so the workers must
+    be able to import them wherever the driver found the package.
+    """
+    context = spark.sparkContext
+    if context.applicationId in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    path = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="framecount-package-")), "framecount.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, names in os.walk(root):
+            for name in sorted(names):
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(root)))
+    context.addPyFile(path)
+    _SHIPPED.add(context.applicationId)
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for job outputs and checkpoints."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
