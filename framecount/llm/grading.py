@@ -15,8 +15,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framecount.llm import samples, shared
@@ -114,29 +115,32 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: in
     return fit(sorted((bytes(r[0]), bytes(r[1]), r[2]) for r in rows))
 
 
-def grade(docs: DataFrame, model: GradeModel) -> DataFrame:
-    """``docs`` with ``expected_grade`` and ``p_above``: the probability of each grade but the lowest, or a higher one.
+def grade_column(spark: SparkSession, model: GradeModel, text: Column) -> Column:
+    """A struct of ``expected_grade`` and ``p_above`` for a text column.
 
-    A null or empty text has no features and gets the grades' base rates.
+    ``p_above`` holds, for each grade but the lowest, the probability of it or a higher
+    one. A null or empty text has no features and gets the grades' base rates.
     """
-    spark = docs.sparkSession
     ship_package(spark)
     shared_model = spark.sparkContext.broadcast(model)
-    added = ["expected_grade", "p_above"]
-    docs = docs.drop(*added)
 
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("expected_grade double, p_above array<double>")
+    def rate(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         m = shared_model.value
         score = m.scorer()
-        for batch in batches:
-            latent = np.array([score((t or "").encode()) for t in batch["text"].to_pylist()], dtype=float)
+        for texts in batches:
+            latent = np.array([score((t or "").encode()) for t in texts], dtype=float)
             above = 1 / (1 + np.exp(m.thresholds - latent[:, None]))
-            expected = m.grades[0] + above @ np.diff(m.grades) if len(m.thresholds) else np.full(len(latent), float(m.grades[0]))
-            new = [pa.array(expected, pa.float64()), pa.array(list(above), pa.list_(pa.float64()))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *new], [*batch.schema.names, *added])
+            expected = m.grades[0] + (above * np.diff(m.grades)).sum(1)
+            yield pd.DataFrame({"expected_grade": expected, "p_above": list(above)})
+
+    return rate(text)
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(rate, f"{fields}, expected_grade double, p_above array<double>")
+
+def grade(docs: DataFrame, model: GradeModel) -> DataFrame:
+    """``doc_id``, ``expected_grade`` and ``p_above`` of every row."""
+    found = grade_column(docs.sparkSession, model, F.col("text"))
+    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
 def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
