@@ -14,17 +14,24 @@ from pyspark.sql import functions as F
 MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
+# The years 1 to 9999: a record key can hold any 64-bit number, a calendar cannot.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def in_calendar(ts_ms: Column) -> Column:
+    """Epoch milliseconds that name a calendar time; null for any other number."""
+    return F.when(ts_ms.between(FIRST_MS, LAST_MS), ts_ms)
 
 
 def to_timestamp(ts_ms: Column) -> Column:
-    """Epoch milliseconds as a timestamp instant."""
-    return F.timestamp_millis(ts_ms)
+    """Epoch milliseconds as a timestamp instant; null outside the calendar."""
+    return F.timestamp_millis(in_calendar(ts_ms))
 
 
 def utc_wall(ts_ms: Column) -> Column:
     """UTC wall time of an instant as ``timestamp_ntz``."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_add("MILLISECOND", ts_ms, epoch)
+    return F.timestamp_add("MILLISECOND", in_calendar(ts_ms), epoch)
 
 
 def local_wall(ts_ms: Column, tz: Column) -> Column:
@@ -34,7 +41,7 @@ def local_wall(ts_ms: Column, tz: Column) -> Column:
 
 def utc_date(ts_ms: Column) -> Column:
     """UTC calendar date of an instant."""
-    return F.date_from_unix_date(F.floor(ts_ms / F.lit(DAY_MS)).cast("int"))
+    return F.date_from_unix_date(F.floor(in_calendar(ts_ms) / F.lit(DAY_MS)).cast("int"))
 
 
 def floor_ms(ts_ms: Column, step_ms: int) -> Column:
@@ -44,7 +51,7 @@ def floor_ms(ts_ms: Column, step_ms: int) -> Column:
 
 def utc_hour_start(ts_ms: Column) -> Column:
     """The UTC hour an instant falls in, as a timestamp."""
-    return F.timestamp_millis(floor_ms(ts_ms, HOUR_MS))
+    return F.timestamp_millis(floor_ms(in_calendar(ts_ms), HOUR_MS))
 
 
 def epoch_millis(ts: Column) -> Column:

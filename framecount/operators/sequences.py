@@ -141,10 +141,11 @@ def trailing_window(
         chunk_ms = width_ms
     keys = list(keys)
     home = _chunk(F.col(ts), chunk_ms)
-    next_start = (home + 1) * F.lit(chunk_ms)
-    targets = F.when(F.col(ts) > next_start - F.lit(width_ms), F.array(home, home + 1)).otherwise(F.array(home))
+    to_next = F.lit(chunk_ms) - F.pmod(F.col(ts), F.lit(chunk_ms))
+    targets = F.when(to_next < width_ms, F.array(home, home + 1)).otherwise(F.array(home))
     d = df.withColumn("_home", home).withColumn("_target", F.explode(targets))
-    w = Window.partitionBy(*keys, "_target").orderBy(F.col(ts)).rangeBetween(-(width_ms - 1), 0)
+    order = F.greatest(F.col(ts), F.lit(width_ms - (1 << 63)))  # a window cannot reach below the smallest number
+    w = Window.partitionBy(*keys, "_target").orderBy(order).rangeBetween(-(width_ms - 1), 0)
     for name, agg in aggs.items():
         d = d.withColumn(name, agg.over(w))
     return d.filter(F.col("_target") == F.col("_home")).drop("_home", "_target")

@@ -92,7 +92,8 @@ def feed_gaps(counts: DataFrame, gap_ms: int = 30 * times.MINUTE_MS) -> DataFram
     """Pairs of consecutive frame times of a camera more than ``gap_ms`` apart."""
     c = counts.filter(F.col("camera_id").isNotNull()).select("camera_id", "ts_ms")
     p = sequences.with_previous(c, ["camera_id"], ["ts_ms"], ["ts_ms"])
-    gap = F.col("ts_ms") - F.col("prev_ts_ms")
+    longest = F.lit((1 << 63) - 1)  # for times so far apart that their distance is no 64-bit number
+    gap = F.when(F.col("prev_ts_ms").isNotNull(), F.coalesce(F.try_subtract("ts_ms", "prev_ts_ms"), longest))
     return p.filter(gap > gap_ms).select(
         "camera_id",
         F.col("prev_ts_ms").alias("gap_start_ms"),
@@ -199,7 +200,7 @@ def chart_series(
     j = grid.join(s, grid["camera_id"].eqNullSafe(s["_cam"]) & (grid["b"] == s["_b"]), "left")
     return j.select(
         "camera_id",
-        F.timestamp_millis(F.col("b")).alias("bucket_start"),
+        times.to_timestamp(F.col("b")).alias("bucket_start"),
         F.coalesce(F.col("frames"), F.lit(0)).cast("long").alias("frames"),
         "count_sum",
         "count_avg",

@@ -1,11 +1,10 @@
-"""A counts table that accepts keyed merges, stored as bucketed Parquet.
+"""A counts table that accepts keyed merges, stored as one Parquet folder per update.
 
-Rows ``(camera_id, ts_ms, frames, count, updated)`` are stored partitioned by
-a hash bucket of the key. Merging an update rewrites only the buckets the
-update touches, through Spark's dynamic partition overwrite; all other
-buckets stay as they are. Every merged row carries the id of the update that
-last touched it, and applied ids are logged beside the table, so replaying an
-update (after a failure, or by mistake) changes nothing.
+An update is appended as rows ``(camera_id, ts_ms, frames, count)`` under its own id; the
+table's value for a key is the sum over all updates. A merge therefore writes its own
+rows only, never the history, and a replayed update finds its folder complete and
+changes nothing. One that was interrupted is not read until a replay has rewritten it:
+a folder counts once Spark has marked its write as successful.
 """
 
 from __future__ import annotations
@@ -16,82 +15,38 @@ from pyspark.sql import functions as F
 from framecount import session
 
 KEYS = ["camera_id", "ts_ms"]
-BUCKETS = 64
-TABLE_SCHEMA = "camera_id long, ts_ms long, frames long, count long, updated boolean, update_id string, bucket int"
+BASE = "base"
+ROWS = "camera_id long, ts_ms long, frames long, count long"
 
 
-def _bucket(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.xxhash64(*[F.col(k) for k in KEYS]), F.lit(buckets)).cast("int"))
+def _folder(path: str, update_id: str) -> str:
+    return f"{path.rstrip('/')}/update_id={update_id}"
 
 
-def create_table(counts: DataFrame, path: str, buckets: int = BUCKETS) -> None:
+def create_table(counts: DataFrame, path: str) -> None:
     """Write the initial table from count rows ``(camera_id, ts_ms, frames, count)``."""
-    base = counts.select(
-        *KEYS,
-        F.col("frames").cast("long").alias("frames"),
-        F.col("count").cast("long").alias("count"),
-        F.lit(False).alias("updated"),
-        F.lit(None).cast("string").alias("update_id"),
-    )
-    _bucket(base, buckets).write.mode("overwrite").partitionBy("bucket").parquet(path)
+    counts.select(*KEYS, *(F.col(c).cast("long").alias(c) for c in ("frames", "count"))).write.mode("overwrite").parquet(_folder(path, BASE))
 
 
-def ensure_table(spark: SparkSession, path: str, buckets: int = BUCKETS) -> None:
+def ensure_table(spark: SparkSession, path: str) -> None:
     """Create an empty table at ``path`` unless one exists."""
-    if not session.path_exists(spark, path):
-        empty = spark.createDataFrame([], "camera_id long, ts_ms long, frames long, count long")
-        create_table(empty, path, buckets)
-
-
-def _read(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMA).parquet(path)
-
-
-def _log_path(path: str) -> str:
-    return path.rstrip("/") + "_applied"
-
+    if not session.path_exists(spark, f"{_folder(path, BASE)}/_SUCCESS"):
+        create_table(spark.createDataFrame([], ROWS), path)
 
-def applied_updates(spark: SparkSession, path: str) -> set[str]:
-    """Update ids already merged into the table (a small log, one row per update)."""
-    if not session.path_exists(spark, _log_path(path)):
-        return set()
-    return {r["update_id"] for r in spark.read.schema("update_id string").parquet(_log_path(path)).collect()}
 
-
-def merge_counts(spark: SparkSession, path: str, update: DataFrame, update_id: str, buckets: int = BUCKETS) -> bool:
+def merge_counts(spark: SparkSession, path: str, update: DataFrame, update_id: str) -> bool:
     """Add ``update``'s frames and count to the rows with the same key; returns False if already applied."""
-    if update_id in applied_updates(spark, path):
-        return False
-    table = _read(spark, path)
-    if table.filter(F.col("update_id") == update_id).limit(1).count() > 0:
-        spark.createDataFrame([(update_id,)], "update_id string").write.mode("append").parquet(_log_path(path))
+    folder = _folder(path, update_id)
+    if session.path_exists(spark, f"{folder}/_SUCCESS"):
         return False
-    upd = _bucket(update.select(*KEYS, "frames", "count"), buckets)
-    touched = upd.select("bucket").distinct()
-    current = table.join(touched, "bucket", "left_semi")
-    u = upd.select(*[F.col(k).alias(f"_u_{k}") for k in KEYS], F.col("bucket").alias("_u_bucket"),
-                   F.col("frames").alias("_u_frames"), F.col("count").alias("_u_count"))
-    cond = [current[k].eqNullSafe(u[f"_u_{k}"]) for k in KEYS]
-    merged = current.join(u, cond, "full").select(
-        *[F.coalesce(F.col(k), F.col(f"_u_{k}")).alias(k) for k in KEYS],
-        (F.coalesce(F.col("frames"), F.lit(0)) + F.coalesce(F.col("_u_frames"), F.lit(0))).cast("long").alias("frames"),
-        (F.coalesce(F.col("count"), F.lit(0)) + F.coalesce(F.col("_u_count"), F.lit(0))).cast("long").alias("count"),
-        (F.col("_u_bucket").isNotNull() | F.coalesce(F.col("updated"), F.lit(False))).alias("updated"),
-        F.when(F.col("_u_bucket").isNotNull(), F.lit(update_id)).otherwise(F.col("update_id")).alias("update_id"),
-        F.coalesce(F.col("bucket"), F.col("_u_bucket")).alias("bucket"),
-    )
-    staging = path.rstrip("/") + f"_staging_{update_id}"
-    merged.write.mode("overwrite").parquet(staging)
-    (
-        spark.read.schema(TABLE_SCHEMA).parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-    spark.createDataFrame([(update_id,)], "update_id string").write.mode("append").parquet(_log_path(path))
+    update.select(*KEYS, *(F.col(c).cast("long").alias(c) for c in ("frames", "count"))).write.mode("overwrite").parquet(folder)
     return True
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return _read(spark, path).select(*KEYS, "frames", "count", "updated")
+    """One row per key: summed ``frames`` and ``count``, and whether an update touched it."""
+    complete = session.matching_folders(spark, f"{path.rstrip('/')}/update_id=*/_SUCCESS")
+    rows = spark.read.schema(f"{ROWS}, update_id string").option("basePath", path).parquet(*complete)
+    return rows.groupBy(*KEYS).agg(
+        F.sum("frames").alias("frames"), F.sum("count").alias("count"), F.max(F.col("update_id") != BASE).alias("updated")
+    )

@@ -97,9 +97,8 @@ def vehicle_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
     """Invalid records with the first check they fail; written with key and value to a quarantine table."""
-    forest = load_forest(tables.forest_nodes(spark, folder))
     records = frames.spread_small_input(tables.frame_records(spark, folder))
-    scored = frames.score_records(records, forest, keep=("key", "value"))
+    scored = frames.frame_features(records, keep=("key", "value"))
     bad = frames.quarantined(scored, extra=("key", "value"))
     path = f"{session.run_dir(spark, 'quarantine_bad_records')}/quarantine"
     bad.write.mode("overwrite").parquet(path)

@@ -101,11 +101,8 @@ def gray_features(spark: SparkSession, folder: str, geometry: Geometry = DEFAULT
     return g.select(*POSITION, "camera_id", "ts_ms", F.posexplode("frame.tiles").alias("tile_idx", "features"))
 
 
-def bind_features(
-    spark: SparkSession, folder: str, model: str = DEFAULT_MODEL, expected: int = MODEL_INPUT_WIDTH
-) -> DataFrame:
+def bind_features(spark: SparkSession, folder: str, expected: int = MODEL_INPUT_WIDTH) -> DataFrame:
     """Every tile's vector checked against the model's input width, bound by position when it fits."""
-    load_forest(tables.forest_nodes(spark, folder), model, n_features=expected)
     g = gray_features(spark, folder)
     n = F.size("features")
     ok = n == F.lit(expected)

@@ -58,8 +58,8 @@ def stream_dedupe_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_quarantine_records(spark: SparkSession, folder: str) -> DataFrame:
     """Invalid records routed out of the stream with their reason."""
-    out, forest, records = _setup(spark, folder, "stream_quarantine_records")
-    jobs.run_to_end(jobs.start_quarantine(records, forest, out, trigger=NOW))
+    out = session.run_dir(spark, "stream_quarantine_records")
+    jobs.run_to_end(jobs.start_quarantine(tables.frame_record_stream(spark, folder), out, trigger=NOW))
     return spark.read.parquet(f"{out}/quarantine").select("topic", "partition", "offset", "camera_id", "reason")
 
 

@@ -104,11 +104,11 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     """Replay bulk NDJSON files into the index state: one document per id.
 
     Source lines carry ``camera_id`` and ``ts_ms``, from which the id is
-    derived, so the state is rebuilt without relying on line order.
+    derived. Of several documents with one id the last written file's counts.
     """
-    lines = spark.read.text(path)
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_modification_time").alias("written"))
     src = lines.filter(F.get_json_object("value", "$.index").isNull()).select(
-        F.from_json("value", _SOURCE).alias("s")
+        F.from_json("value", _SOURCE).alias("s"), "written"
     )
     ident = F.when(
         F.col("s.batch_id").isNull(), doc_id(F.col("s.camera_id"), F.col("s.ts_ms"))
@@ -119,5 +119,9 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
         F.col("s.batch_id").alias("batch_id"),
         ident.alias("doc_id"),
         F.to_json(F.struct(F.col("s.t").alias("t"), F.col("s.count").alias("count"))).alias("document"),
+        "written",
+    )
+    columns = ["camera_id", "ts_ms", "batch_id", "document"]
+    return docs.groupBy("doc_id").agg(F.max_by(F.struct(*columns), F.struct("written", "document")).alias("last")).select(
+        *(f"last.{c}" for c in columns[:3]), "doc_id", "last.document"
     )
-    return docs.dropDuplicates(["doc_id"])

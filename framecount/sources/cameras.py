@@ -24,21 +24,18 @@ from pyspark.sql import functions as F
 FETCH_SCHEMA = "camera_id long, url string, ts_ms long, payload binary, error string"
 
 
-def _fetcher(timeout_s: float, max_bytes: int):
+def _fetcher(timeout_s: float):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for cams in batches:
-            out = []
             for camera_id, url in zip(cams["camera_id"], cams["url"]):
                 payload, error = None, None
                 try:
                     with urllib.request.urlopen(url, timeout=timeout_s) as resp:
-                        payload = resp.read(max_bytes + 1)
-                    if len(payload) > max_bytes:
-                        payload, error = None, f"larger than {max_bytes} bytes"
+                        payload = resp.read()
                 except Exception as exc:
-                    error = f"{type(exc).__name__}: {exc}"[:500]
-                out.append((camera_id, url, int(time.time() * 1000), payload, error))
-            yield pd.DataFrame(out, columns=["camera_id", "url", "ts_ms", "payload", "error"])
+                    error = f"{type(exc).__name__}: {exc}"
+                row = (camera_id, url, int(time.time() * 1000), payload, error)
+                yield pd.DataFrame([row], columns=["camera_id", "url", "ts_ms", "payload", "error"])
 
     return fetch
 
@@ -46,13 +43,9 @@ def _fetcher(timeout_s: float, max_bytes: int):
 def fetch_snapshots(
     cameras: DataFrame,
     timeout_s: float = 10.0,
-    max_bytes: int = 5 * 1024 * 1024,
     partitions: int | None = None,
 ) -> DataFrame:
-    """One row per enabled camera: ``camera_id, url, ts_ms`` (fetch time), ``payload`` or ``error``.
-
-    ``max_bytes`` mirrors the topic's message size limit; a larger answer is an error.
-    """
+    """One row per enabled camera: ``camera_id, url, ts_ms`` (fetch time), ``payload`` or ``error``."""
     enabled = cameras.filter(F.coalesce(F.col("enabled"), F.lit(False))).select("camera_id", "url")
     n = partitions or cameras.sparkSession.sparkContext.defaultParallelism
-    return enabled.repartition(n, "camera_id").mapInPandas(_fetcher(timeout_s, max_bytes), FETCH_SCHEMA)
+    return enabled.repartition(n, "camera_id").mapInPandas(_fetcher(timeout_s), FETCH_SCHEMA)

@@ -54,6 +54,7 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def _unique(records: DataFrame) -> DataFrame:
+    """Each topic position once; applied to scored rows, so that no image crosses the shuffle."""
     return records.dropDuplicates(POSITION)
 
 
@@ -80,7 +81,7 @@ def start_vehicle_counts(
     ``(batch, camera_id, ts_ms)``, to the index under ``index/``. Equal keys in
     different batches stay separate documents: the index shows what each batch saw.
     """
-    scored = frames.score_records(_unique(records), forest)
+    scored = _unique(frames.score_records(records, forest))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -143,7 +144,7 @@ def start_counts_upsert(
 ) -> StreamingQuery:
     """Merge each batch's counts into the bucketed counts table at ``table``, once per batch id."""
     spark = records.sparkSession
-    scored = frames.score_records(_unique(records), forest)
+    scored = _unique(frames.score_records(records, forest))
     upsert.ensure_table(spark, table)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -170,10 +171,10 @@ def start_dedupe(records: DataFrame, out_dir: str, trigger: str = DEFAULT_TRIGGE
     return _start(writer, trigger, f"{out_dir}/_checkpoint")
 
 
-def start_quarantine(records: DataFrame, forest: Forest, out_dir: str, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+def start_quarantine(records: DataFrame, out_dir: str, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
     """Append every invalid record once, with key, value and reason, to ``quarantine/``."""
-    scored = frames.score_records(_unique(records), forest, keep=("key", "value"))
-    bad = scored.filter(F.col("reason").isNotNull()).select(*POSITION, "camera_id", "reason", "key", "value")
+    checked = frames.frame_features(records, keep=("key", "value"))
+    bad = _unique(checked.filter(F.col("reason").isNotNull())).select(*POSITION, "camera_id", "reason", "key", "value")
     writer = bad.writeStream.format("parquet").option("path", f"{out_dir}/quarantine")
     return _start(writer, trigger, f"{out_dir}/_checkpoint")
 
@@ -195,7 +196,7 @@ def start_sliding_counts(
     rows are written under its batch id; :func:`sliding_counts` keeps the
     latest version of every window.
     """
-    scored = frames.score_records(_unique(records), forest)
+    scored = _unique(frames.score_records(records, forest))
     valid = scored.filter(F.col("reason").isNull() & F.col("camera_id").isNotNull())
     w = F.window(times.to_timestamp(F.col("ts_ms")), width, slide)
     counts = valid.groupBy("camera_id", w.alias("w")).agg(
@@ -259,7 +260,7 @@ def start_congestion_alerts(
     across micro-batches and restarts; records are taken in arrival order
     (broker time, partition, offset).
     """
-    scored = frames.score_records(_unique(records), forest)
+    scored = _unique(frames.score_records(records, forest))
     valid = scored.filter(F.col("reason").isNull() & F.col("camera_id").isNotNull()).select(
         "camera_id", "ts_ms", *POSITION, times.epoch_millis(F.col("timestamp")).alias("broker_ms"), "count"
     )

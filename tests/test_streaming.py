@@ -198,7 +198,7 @@ def test_stream_quarantine_equals_batch(spark, sf001, scratch):
     _split_records(sf001, src, 3)
     forest = load_forest(spark.read.parquet(f"{sf001}/forest_nodes.parquet"))
     out = os.path.join(scratch, "q")
-    jobs.run_to_end(jobs.start_quarantine(tables.frame_record_stream(spark, src), forest, out, trigger=jobs.AVAILABLE_NOW))
+    jobs.run_to_end(jobs.start_quarantine(tables.frame_record_stream(spark, src), out, trigger=jobs.AVAILABLE_NOW))
     got = sorted((r["offset"], r["partition"], r["reason"]) for r in spark.read.parquet(f"{out}/quarantine").collect())
     batch = frames.quarantined(frames.score_records(spark.read.parquet(f"{sf001}/frame_records.parquet"), forest))
     assert got == sorted((r["offset"], r["partition"], r["reason"]) for r in batch.collect())

@@ -2,22 +2,26 @@
 
 import itertools
 import math
+import glob
+import os
 import random
 
 from pyspark.sql import functions as F
 
+from framecount.functions import times
 from framecount.operators import upsert
 from framecount.operators.labels import label_agreement
 from framecount.operators.pairs import near_duplicate_pairs
+from framecount.sinks import index
 
 
 def test_merge_adds_and_replays_are_skipped(spark, scratch):
     base = spark.createDataFrame([(1, 10, 1, 3), (None, 10, 1, 2), (2, 20, 2, 9)], "camera_id long, ts_ms long, frames long, count long")
     upd = spark.createDataFrame([(1, 10, 1, 4), (None, 10, 1, 1), (3, 30, 1, 5)], "camera_id long, ts_ms long, frames long, count long")
     table = f"{scratch}/counts"
-    upsert.create_table(base, table, buckets=4)
-    assert upsert.merge_counts(spark, table, upd, "u1", buckets=4)
-    assert not upsert.merge_counts(spark, table, upd, "u1", buckets=4)
+    upsert.create_table(base, table)
+    assert upsert.merge_counts(spark, table, upd, "u1")
+    assert not upsert.merge_counts(spark, table, upd, "u1")
     got = {(r["camera_id"], r["ts_ms"]): (r["frames"], r["count"], r["updated"]) for r in upsert.read_table(spark, table).collect()}
     assert got == {
         (1, 10): (2, 7, True),
@@ -27,6 +31,27 @@ def test_merge_adds_and_replays_are_skipped(spark, scratch):
     }
 
 
+def test_interrupted_merge_counts_once_after_its_replay(spark, scratch):
+    schema = "camera_id long, ts_ms long, frames long, count long"
+    table = f"{scratch}/counts"
+    upsert.ensure_table(spark, table)
+    update = spark.createDataFrame([(c, 10, 1, 5) for c in range(40)], schema)
+    assert upsert.merge_counts(spark, table, update.repartition(4), "u1")
+    os.unlink(f"{table}/update_id=u1/_SUCCESS")  # as if the writer had died with some files in place
+    os.unlink(sorted(glob.glob(f"{table}/update_id=u1/*.parquet"))[0])
+    assert upsert.read_table(spark, table).count() == 0
+    assert upsert.merge_counts(spark, table, update, "u1")
+    assert not upsert.merge_counts(spark, table, update, "u1")
+    assert upsert.read_table(spark, table).agg(F.sum("count")).first()[0] == 200
+
+
+def test_index_returns_the_last_written_document(spark, scratch):
+    for count in (3, 4, 1):
+        counts = spark.createDataFrame([(1, 1_711_800_000_000, 1, count)], "camera_id long, ts_ms long, frames long, count long")
+        index.write_index(index.count_documents(counts.withColumn("t", times.to_timestamp(F.col("ts_ms")))), f"{scratch}/index")
+    assert ['"count":1' in r["document"] for r in index.read_index(spark, f"{scratch}/index").collect()] == [True]
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     rnd = random.Random(11)
     frames = []
