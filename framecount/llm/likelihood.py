@@ -29,6 +29,7 @@ from framecount.llm import samples, shared
 
 MARK = "▁"
 END_SHARE = 0.01  # of the texts' ends, where no training document says how common they are
+BLOCK = 2000  # documents that ask for their words together
 PRIOR_COUNT = 1000.0  # how many spelled pieces the vocabulary's own weights are worth
 
 
@@ -63,6 +64,7 @@ class Lattice:
             mixed = counts[kind] + PRIOR_COUNT * self.first[kind] / self.first[kind].sum()
             weight[kind] = np.log(mixed / mixed.sum())
         self.logs, self.stop, self.go = weight.tolist(), math.log(stop), math.log(1 - stop)
+        self.inside = (weight + self.go).tolist()
 
     def edges(self, word: str) -> list[list[tuple[int, float, tuple[int, ...]]]]:
         """For each end in the marked word: start, log weight and pieces of what may end there."""
@@ -88,9 +90,23 @@ class Lattice:
 
     def log_probability(self, word: str) -> float:
         """Natural log of the marginal probability of spelling this word."""
-        return self._forward(self.edges(MARK + word))[-1] + self.stop
-
-    def add_counts(self, word: str, counts: np.ndarray) -> None:
+        word = MARK + word
+        if not self.singles.issuperset(word):
+            return self._forward(self.edges(word))[-1] + self.stop
+        # Every character has a piece, so matches end at each position in turn.
+        ahead, total, at = [0.0], 0.0, -1
+        for end, (length, piece) in self.automaton.iter(word):
+            start = end + 1 - length
+            term = ahead[start] + (self.inside[piece] if start else self.logs[piece])
+            if end == at:
+                high, low = (total, term) if total > term else (term, total)
+                total = ahead[-1] = high + math.log1p(math.exp(low - high))
+            else:
+                at, total = end, term
+                ahead.append(term)
+        return total + self.stop
+
+    def add_counts(self, word: str, counts: dict[int, float]) -> None:
         """Add how often each piece is expected in the word's segmentations."""
         edges = self.edges(MARK + word)
         ahead = self._forward(edges)
@@ -100,7 +116,7 @@ class Lattice:
             for start, weight, pieces in edges[end]:
                 share = math.exp(min(0.0, ahead[start] + weight + behind[end] - ahead[-1]))
                 for piece in pieces:
-                    counts[piece] += share
+                    counts[piece] = counts.get(piece, 0.0) + share
                 a, b = behind[start], weight + behind[end]
                 low, high = (a, b) if a < b else (b, a)
                 behind[start] = high + math.log1p(math.exp(low - high)) if low > -math.inf else high
@@ -114,7 +130,7 @@ def _blocks(docs: DataFrame, id_type: str) -> DataFrame:
     )
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(start, BLOCK) for b in batches for start in range(0, len(b), BLOCK)):
             words = [t.lower().split() for t in batch["text"].to_pylist()]
             sizes = np.array([len(w) for w in words])
             flat = np.empty(sizes.sum(), dtype=object)
@@ -165,13 +181,12 @@ def score(spark: SparkSession, docs: DataFrame, model_file: str) -> DataFrame:
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(file.content.value)
-        counts, n = np.zeros(len(lattice.first)), 0
+        counts, n = {}, 0
         for batch in batches:
             for word in batch["word"].to_pylist():
                 lattice.add_counts(word.decode(), counts)
             n += len(batch)
-        some = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array([-1, *some], pa.int64()), pa.array([float(n), *counts[some]])], ["piece", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array([-1, *counts], pa.int64()), pa.array([float(n), *counts.values()])], ["piece", "n"])
 
     spelled = words.filter("n > 0").select("word").mapInArrow(expect, "piece long, n double").groupBy("piece").agg(F.sum("n").alias("n"))
     expected = {r["piece"]: r["n"] for r in spelled.collect()}  # one row for each vocabulary piece at most
