@@ -26,7 +26,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     rows in the same files however often they run.
     """
     path = f"{run_dir(df.sparkSession, job)}/{uuid.uuid4().hex[:8]}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
