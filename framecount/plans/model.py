@@ -201,7 +201,9 @@ def tune_tile_classifier(spark: SparkSession, folder: str, folds: int = 3) -> Da
     path = f"{session.run_dir(spark, 'tune_tile_classifier')}/tiles"
     tiles.join(files, "path").write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
-    results = training.cross_validate(stored, folds=folds)
+    # Folds are dealt in order, so with fewer files the last ones are empty: there is nothing to validate on them.
+    n_files = stored.select("path").distinct().count()
+    results = training.cross_validate(stored, folds=max(2, min(folds, n_files)))
     best = sorted(results, key=lambda r: (-r[2], r[0], r[1]))[0]
     rows = [(t, d, acc, (t, d) == best[:2]) for t, d, acc in results]
     return spark.createDataFrame(rows, "trees int, max_depth int, mean_accuracy double, chosen boolean")
