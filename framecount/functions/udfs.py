@@ -1,7 +1,7 @@
-"""Build and register the JVM image UDFs.
+"""Build and register the JVM image and tree-model UDFs.
 
-Pixel work (PNG decoding, crop, tiling, gray features, JPEG/PNG encoding) runs in
-small Java UDFs over ``javax.imageio`` so that it stays inside the executor JVM:
+Pixel work (PNG decoding, crop, tiling, gray features, JPEG/PNG encoding) and tree
+walks run in small Java UDFs so that they stay inside the executor JVM:
 no Python worker, no Arrow round trip, and Catalyst sees ordinary scalar calls.
 
 The Java sources ship inside this package. On first use they are compiled on
@@ -71,6 +71,7 @@ FUNCTIONS = {
     "fc_png_gray_tiles": ("framecount.udf.ImageUdfs$PngGrayTiles", _GRAY_FRAME),
     "fc_unpack_rgb": ("framecount.udf.ImageUdfs$UnpackRgb", T.ArrayType(_RGB)),
     "fc_encode_frame": ("framecount.udf.ImageUdfs$EncodeFrame", T.BinaryType()),
+    "fc_class_shares": ("framecount.udf.TreeModel$ClassShares", T.ArrayType(T.ArrayType(T.DoubleType()))),
 }
 
 

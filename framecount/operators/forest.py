@@ -8,82 +8,43 @@ otherwise, average the leaf class shares over the trees, and pick the class with
 the highest mean, ties going to the lowest class index. Classes keep their
 stored order ("0", "1", "2" cars); they are never re-ordered by frequency.
 
-The model is a dimension: :func:`load_forest` reads it once (after a size
-check) and compiles each tree into a nested ``CASE WHEN`` column expression.
-Scoring is then an ordinary projection that Catalyst code-generates and runs
-next to the feature extraction, with no join and no Python.
+The model is a dimension: :func:`load_forest` reads and checks it once and lays
+it out as flat arrays in one file, which Spark ships to every executor. Scoring is
+then a function call in the stage that computes the features, with no join and no
+Python, for a model of any size; each executor holds it once (about 44 bytes a node).
 """
 
 from __future__ import annotations
 
+import hashlib
+import os
+import tempfile
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framecount.functions.udfs import register_image_functions
+
 DEFAULT_MODEL = "tiles-2024-02"
 CLASS_NAMES = ["0", "1", "2"]
 MODEL_INPUT_WIDTH = 96
-# The largest model compiled into expressions. Beyond this the generated code
-# grows past what Catalyst compiles comfortably; such a model should be split.
-MAX_INLINE_NODES = 200_000
-
-
-class ModelTooLarge(ValueError):
-    """The model has more nodes than are compiled into expressions; score it by joins instead."""
 
 
 @dataclass(frozen=True)
-class Node:
-    feature_idx: int | None
-    threshold: float | None
-    left_id: int | None
-    right_id: int | None
-    probabilities: tuple[float, ...] | None
-
-    @property
-    def is_leaf(self) -> bool:
-        return self.feature_idx is None
-
-
-@dataclass
 class Forest:
-    """A loaded model: trees of nodes keyed by id, class names and input width."""
+    """A loaded model: its file on the executors, class names and input width."""
 
     name: str
-    trees: dict[int, dict[int, Node]]
+    file: str
+    n_nodes: int
     classes: list[str] = field(default_factory=lambda: list(CLASS_NAMES))
     n_features: int = MODEL_INPUT_WIDTH
 
-    @property
-    def n_nodes(self) -> int:
-        return sum(len(t) for t in self.trees.values())
-
-    # -- expression compilation -------------------------------------------------
-
-    def _tree_expr(self, tree: dict[int, Node], node_id: int, feats: Column, depth: int) -> Column:
-        """Nested ``CASE WHEN`` over one tree, yielding the reached leaf's class shares."""
-        node = tree.get(node_id)
-        if node is None or depth > len(tree):
-            raise ValueError(f"model {self.name}: broken tree reference to node {node_id}")
-        if node.is_leaf:
-            return F.array(*[F.lit(float(p)) for p in node.probabilities])
-        cond = feats.getItem(int(node.feature_idx)) <= F.lit(float(node.threshold))
-        return F.when(cond, self._tree_expr(tree, node.left_id, feats, depth + 1)).otherwise(
-            self._tree_expr(tree, node.right_id, feats, depth + 1)
-        )
-
-    def tree_shares(self, feats: Column) -> Column:
-        """``array<array<double>>``: the leaf class shares reached in each tree, in tree order."""
-        return F.array(*[self._tree_expr(self.trees[t], 0, feats, 0) for t in sorted(self.trees)])
-
-    def mean_shares(self, tree_shares: Column) -> Column:
-        """Per class, the mean over trees of the leaf shares (summed in tree order)."""
-        n = float(len(self.trees))
-        return F.transform(
-            tree_shares[0],
-            lambda _, c: F.aggregate(tree_shares, F.lit(0.0), lambda acc, t: acc + t[c]) / F.lit(n),
-        )
+    def class_shares(self, tiles: Column) -> Column:
+        """Per feature vector of ``tiles``, the mean over trees of the reached leaves' class shares."""
+        return F.call_function("fc_class_shares", tiles, F.lit(self.file))
 
     @staticmethod
     def argmax(probs: Column) -> Column:
@@ -91,16 +52,10 @@ class Forest:
         return (F.array_position(probs, F.array_max(probs)) - 1).cast("int")
 
     def predict_tiles(self, tiles: Column) -> Column:
-        """One ``struct<label, label_index, probabilities, categories>`` per feature vector of ``tiles``.
-
-        Every tree is evaluated once per vector; the chain of higher-order
-        functions passes intermediate arrays on without re-evaluating them.
-        """
+        """One ``struct<label, label_index, probabilities, categories>`` per feature vector of ``tiles``."""
         names = F.array(*[F.lit(c) for c in self.classes])
-        shares = F.transform(tiles, lambda f: self.tree_shares(f))
-        probs = F.transform(shares, lambda s: self.mean_shares(s))
         return F.transform(
-            probs,
+            self.class_shares(tiles),
             lambda p: F.struct(
                 F.element_at(names, self.argmax(p) + 1).alias("label"),
                 self.argmax(p).alias("label_index"),
@@ -111,9 +66,7 @@ class Forest:
 
     def label_indexes(self, tiles: Column) -> Column:
         """The predicted class index of every feature vector of ``tiles``."""
-        shares = F.transform(tiles, lambda f: self.tree_shares(f))
-        probs = F.transform(shares, lambda s: self.mean_shares(s))
-        return F.transform(probs, lambda p: self.argmax(p))
+        return F.transform(self.class_shares(tiles), lambda p: self.argmax(p))
 
     def predict(self, feats: Column) -> Column:
         """``struct<label, label_index, probabilities, categories>`` for one feature vector."""
@@ -133,45 +86,93 @@ def model_names(nodes: DataFrame) -> list[str]:
     return sorted(r["model"] for r in nodes.select("model").distinct().collect())
 
 
-def load_forest(
-    nodes: DataFrame,
-    model: str = DEFAULT_MODEL,
-    n_features: int = MODEL_INPUT_WIDTH,
-    max_nodes: int = MAX_INLINE_NODES,
-) -> Forest:
-    """Read one model from a node table into a :class:`Forest`.
+def load_forest(nodes: DataFrame, model: str = DEFAULT_MODEL, n_features: int = MODEL_INPUT_WIDTH) -> Forest:
+    """Check one model of a node table and ship it to the executors.
 
-    At most ``max_nodes + 1`` rows are ever fetched, so a node table that is
-    not a model-sized dimension fails here instead of swamping the driver.
+    Raises ``ValueError`` when the model has no nodes, a tree lacks node 0, a split
+    names no feature below ``n_features``, no threshold or a missing child, the
+    nodes form a cycle, or a leaf has not one share per class.
     """
-    rows_df = model_nodes(nodes, model).select(
-        "tree_id", "node_id", "feature_idx", "threshold", "left_id", "right_id", "probabilities"
+    rows = (
+        model_nodes(nodes, model)
+        .select("tree_id", "node_id", "feature_idx", "threshold", "left_id", "right_id", "probabilities")
+        .toArrow()
+        .sort_by([("tree_id", "ascending"), ("node_id", "ascending")])
     )
-    rows = rows_df.limit(max_nodes + 1).collect()
-    if not rows:
+    n = rows.num_rows
+    if not n:
         raise ValueError(f"model {model!r} has no nodes")
-    if len(rows) > max_nodes:
-        raise ModelTooLarge(f"model {model!r} has more than the {max_nodes} nodes that are compiled inline")
-    trees: dict[int, dict[int, Node]] = {}
-    for r in rows:
-        probs = tuple(float(p) for p in r["probabilities"]) if r["probabilities"] is not None else None
-        trees.setdefault(int(r["tree_id"]), {})[int(r["node_id"])] = Node(
-            None if r["feature_idx"] is None else int(r["feature_idx"]),
-            None if r["threshold"] is None else float(r["threshold"]),
-            None if r["left_id"] is None else int(r["left_id"]),
-            None if r["right_id"] is None else int(r["right_id"]),
-            probs,
-        )
-    forest = Forest(model, trees, n_features=n_features)
-    for tid, tree in trees.items():
-        if 0 not in tree:
-            raise ValueError(f"model {model!r}: tree {tid} has no node 0")
-        for node in tree.values():
-            if node.is_leaf and (node.probabilities is None or len(node.probabilities) != len(forest.classes)):
-                raise ValueError(f"model {model!r}: tree {tid} has a leaf without {len(forest.classes)} shares")
-            if not node.is_leaf and not 0 <= node.feature_idx < n_features:
-                raise ValueError(f"model {model!r}: split feature {node.feature_idx} outside 0..{n_features - 1}")
-    return forest
+
+    def ints(name: str) -> np.ndarray:
+        return rows[name].fill_null(-1).to_numpy().astype(np.int64)
+
+    tree, node, feature = ints("tree_id"), ints("node_id"), ints("feature_idx")
+    is_leaf = rows["feature_idx"].is_null().to_numpy()
+    flat = np.zeros(
+        n, [("feature", ">i4"), ("threshold", ">f8"), ("left", ">i4"), ("right", ">i4"), ("shares", ">f8", len(CLASS_NAMES))]
+    )
+    first = np.flatnonzero(np.r_[True, tree[1:] != tree[:-1]])
+    roots = np.flatnonzero(node == 0)
+    if len(roots) != len(first):
+        raise ValueError(f"model {model!r} has a tree without node 0")
+
+    splits = np.flatnonzero(~is_leaf)
+    if ((feature[splits] < 0) | (feature[splits] >= n_features)).any():
+        raise ValueError(f"model {model!r} has a split feature outside 0..{n_features - 1}")
+    if rows["threshold"].is_null().to_numpy()[splits].any():
+        raise ValueError(f"model {model!r} has a split without threshold")
+    flat["feature"] = np.where(is_leaf, -1, feature)
+    flat["threshold"] = rows["threshold"].fill_null(0.0).to_numpy()
+
+    # Nodes are sorted by tree and id, so a child's row is found by binary search.
+    tree_start = np.repeat(first, np.diff(np.r_[first, n]))
+    width = int(node.max()) + 1
+    position = tree_start * width + node
+    for side in ("left", "right"):
+        child = ints(f"{side}_id")[splits]
+        at = np.searchsorted(position, tree_start[splits] * width + child)
+        found = (child >= 0) & (child < width) & (at < n)
+        found &= position[np.minimum(at, n - 1)] == tree_start[splits] * width + child
+        if not found.all():
+            raise ValueError(f"model {model!r} has a split whose {side} child does not exist")
+        flat[side][splits] = at
+    _refuse_cycles(model, flat, roots)
+
+    leaves = rows["probabilities"].filter(rows["feature_idx"].is_null()).combine_chunks()
+    sizes = leaves.value_lengths().fill_null(-1).to_numpy(zero_copy_only=False)
+    if (sizes != len(CLASS_NAMES)).any() or leaves.flatten().null_count:
+        raise ValueError(f"model {model!r} has a leaf without {len(CLASS_NAMES)} shares")
+    flat["shares"][is_leaf] = leaves.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(CLASS_NAMES))
+
+    header = np.r_[len(roots), n, len(CLASS_NAMES), roots].astype(">i4")
+    return Forest(model, _ship(nodes.sparkSession, header, flat), n, n_features=n_features)
+
+
+def _refuse_cycles(model: str, flat: np.ndarray, roots: np.ndarray) -> None:
+    """Walk all trees level by level; more visits than nodes mean a node is reached twice."""
+    visits, level = 0, roots
+    while len(level):
+        visits += len(level)
+        if visits > len(flat):
+            raise ValueError(f"model {model!r} reaches a node twice")
+        level = level[flat["feature"][level] >= 0]
+        level = np.r_[flat["left"][level], flat["right"][level]].astype(np.int64)
+
+
+def _ship(spark: SparkSession, header: np.ndarray, flat: np.ndarray) -> str:
+    """Hand the model to Spark's file distribution, once per content; returns the name executors know it by."""
+    register_image_functions(spark)
+    digest = hashlib.sha256(header.tobytes())
+    digest.update(flat.tobytes())
+    name = f"tree-model-{digest.hexdigest()[:24]}.bin"
+    context = spark.sparkContext
+    if not any(path.endswith(f"/{name}") for path in context.listFiles):
+        path = os.path.join(tempfile.mkdtemp(prefix="framecount-model-"), name)
+        with open(path, "wb") as out:
+            out.write(header.tobytes())
+            flat.tofile(out)
+        context.addFile(path)
+    return name
 
 
 def classify_features(df: DataFrame, forest: Forest, features: str = "features") -> DataFrame:

@@ -33,17 +33,14 @@ POSITION = ["topic", "partition", "offset"]
 REASONS = ["key", "payload", "size", "width"]
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that arrived in fewer partitions than the cluster has cores.
+def spread(records: DataFrame) -> DataFrame:
+    """Deal records out to as many partitions as ``spark.framecount.decodePartitions`` says.
 
-    Large inputs already come in many splits and are left alone, so this never
-    shuffles big data; a small input (a few row groups) is cheap to redistribute
-    and otherwise decodes on a single core.
+    Unset, as on large inputs, records are decoded where they are read. Setting it
+    helps when a table is one large row group, which a single task would decode.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    partitions = records.sparkSession.conf.get("spark.framecount.decodePartitions", None)
+    return records.repartition(int(partitions)) if partitions else records
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -181,28 +178,3 @@ def quarantined(scored: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     bad = F.col("reason").isNotNull()
     rows = scored.select(*POSITION, "camera_id", "reason", *[F.when(bad, F.col(c)).alias(c) for c in extra])
     return unique_records(rows).filter(F.col("reason").isNotNull())
-
-
-def score_records_by_join(
-    records: DataFrame,
-    nodes: DataFrame,
-    model: str,
-    geometry: Geometry = DEFAULT_GEOMETRY,
-    model_width: int = MODEL_INPUT_WIDTH,
-) -> DataFrame:
-    """Like :func:`score_records`, for a model too large to compile: trees are walked by joins.
-
-    The features are checkpointed once, so images are decoded a single time;
-    tiles repeated by repeated deliveries are reduced to one before the walk.
-    """
-    from framecount.operators.forest_join import tile_labels_by_join
-
-    feats = frame_features(records, geometry, model_width).checkpoint()
-    tiles = tile_rows(feats).select(*POSITION, "tile_idx", "features").dropDuplicates([*POSITION, "tile_idx"])
-    labels = tile_labels_by_join(tiles, nodes, model, [*POSITION, "tile_idx"])
-    counts = labels.groupBy(*POSITION).agg(F.sum("label_index").cast("long").alias("count"))
-    info = feats.select(*POSITION, "camera_id", "timestamp", "ts_ms", "width", "height", "reason")
-    return info.join(counts, POSITION, "left").select(
-        *POSITION, "camera_id", "timestamp", "ts_ms", "width", "height", "reason",
-        F.when(F.col("reason").isNull(), F.coalesce(F.col("count"), F.lit(0).cast("long"))).alias("count"),
-    )

@@ -57,7 +57,7 @@ def run_backfill(spark: SparkSession, listing: DataFrame, nodes: DataFrame, out_
     """Score every listed file, write quarantine and counts tables; returns the counts path."""
     forest = load_forest(nodes, model)
     scored_path = f"{out_dir}/files"
-    archive.score_files(frames.spread_small_input(listing), forest).write.mode("overwrite").parquet(scored_path)
+    archive.score_files(frames.spread(listing), forest).write.mode("overwrite").parquet(scored_path)
     scored = spark.read.parquet(scored_path)
     scored.filter(F.col("reason").isNotNull()).select("path", "reason").write.mode("overwrite").parquet(
         f"{out_dir}/quarantine"

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from framecount import session
 from framecount.functions.images import DEFAULT_GEOMETRY, Geometry
 from framecount.operators import frames
-from framecount.operators.forest import DEFAULT_MODEL, Forest, ModelTooLarge, load_forest
+from framecount.operators.forest import DEFAULT_MODEL, Forest, load_forest
 from framecount.sources import tables
 
 COUNT_COLUMNS = ["camera_id", "ts_ms", "t", "frames", "count"]
@@ -42,18 +42,10 @@ def scored_records(
     geometry: Geometry = DEFAULT_GEOMETRY,
     forest: Forest | None = None,
 ) -> DataFrame:
-    """Per row of the record dump: position, camera, time, reason and frame count.
-
-    A model small enough is compiled into expressions; a larger one is scored
-    by walking its trees with joins (see :mod:`framecount.operators.forest_join`).
-    """
-    records = frames.spread_small_input(tables.frame_records(spark, folder))
+    """Per row of the record dump: position, camera, time, reason and frame count."""
+    records = frames.spread(tables.frame_records(spark, folder))
     if forest is None:
-        nodes = tables.forest_nodes(spark, folder)
-        try:
-            forest = load_forest(nodes, model)
-        except ModelTooLarge:
-            return frames.score_records_by_join(records, nodes, model, geometry)
+        forest = load_forest(tables.forest_nodes(spark, folder), model)
     return frames.score_records(records, forest, geometry)
 
 
@@ -97,7 +89,7 @@ def vehicle_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
     """Invalid records with the first check they fail; written with key and value to a quarantine table."""
-    records = frames.spread_small_input(tables.frame_records(spark, folder))
+    records = frames.spread(tables.frame_records(spark, folder))
     scored = frames.frame_features(records, keep=("key", "value"))
     bad = frames.quarantined(scored, extra=("key", "value"))
     path = f"{session.run_dir(spark, 'quarantine_bad_records')}/quarantine"

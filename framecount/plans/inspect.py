@@ -25,7 +25,7 @@ POSITION = frames.POSITION
 
 def unique_frame_records(spark: SparkSession, folder: str) -> DataFrame:
     """The record dump with one row per topic position (copies share every column)."""
-    return frames.spread_small_input(tables.frame_records(spark, folder).dropDuplicates(POSITION))
+    return frames.spread(tables.frame_records(spark, folder).dropDuplicates(POSITION))
 
 
 def dedupe_frame_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +127,7 @@ def classify_tiles(spark: SparkSession, folder: str, model: str = DEFAULT_MODEL)
 def frame_brightness_series(spark: SparkSession, folder: str, geometry: Geometry = DEFAULT_GEOMETRY, dark_below: float = 0.25) -> DataFrame:
     """Mean lightness in [0, 1] over the tiles of every usable frame, and whether it is dark."""
     images.use_images(spark)
-    r = frames.spread_small_input(tables.frame_records(spark, folder)).select(
+    r = frames.spread(tables.frame_records(spark, folder)).select(
         *POSITION, "camera_id", key_to_millis(F.col("key")).alias("ts_ms"), "value"
     )
     g = images.attach(r, frame=images.png_gray_tiles(F.col("value"), geometry, divisor=LIGHTNESS_DIVISOR))

@@ -30,7 +30,7 @@ def forest_model_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def _features(spark: SparkSession, folder: str, model_width: int) -> DataFrame:
     """Per record row: features of valid records (``tiles`` is null for invalid ones)."""
-    records = frames.spread_small_input(tables.frame_records(spark, folder))
+    records = frames.spread(tables.frame_records(spark, folder))
     return frames.frame_features(records, model_width=model_width)
 
 

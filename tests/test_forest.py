@@ -87,19 +87,56 @@ def test_stored_models(spark, data_root):
         load_forest(damaged, "tiles-2024-02")
 
 
-def test_join_walk_equals_compiled_forest(spark, data_root):
-    from framecount.operators import frames
-    from framecount.operators.forest import ModelTooLarge
-
-    folder = os.path.join(data_root, "sf0.001")
-    nodes = spark.read.parquet(f"{folder}/forest_nodes.parquet")
-    records = spark.read.parquet(f"{folder}/frame_records.parquet")
-    with pytest.raises(ModelTooLarge):
-        load_forest(nodes, "tiles-2024-02", max_nodes=10)
-    compiled = frames.score_records(records, load_forest(nodes, "tiles-2024-02"))
-    walked = frames.score_records_by_join(records, nodes, "tiles-2024-02")
-
-    def by_pos(df):
-        return {(r["topic"], r["partition"], r["offset"]): (r["reason"], r["count"]) for r in df.collect()}
-
-    assert by_pos(walked) == by_pos(compiled)
+@pytest.mark.parametrize(
+    "nodes",
+    [
+        [(0, 0, 0.5, 1, 9, None), (1, None, None, None, None, [1.0, 0.0, 0.0])],
+        [(0, 0, 0.5, 1, 1, None), (1, 0, 0.5, 0, 0, None)],
+        [(0, 0, None, 1, 1, None), (1, None, None, None, None, [1.0, 0.0, 0.0])],
+        [(0, None, None, None, None, [1.0, 0.0])],
+        [(0, None, None, None, None, [1.0, None, 0.0])],
+        [(1, None, None, None, None, [1.0, 0.0, 0.0])],
+    ],
+    ids=["missing child", "cycle", "no threshold", "short leaf", "null share", "no root"],
+)
+def test_damaged_models_are_refused(spark, nodes):
+    table = spark.createDataFrame([("m", 0, *n) for n in nodes], NODE_SCHEMA)
+    with pytest.raises(ValueError):
+        load_forest(table, "m")
+
+
+def test_model_of_half_a_million_nodes_scores_in_batch_and_stream(spark, scratch):
+    """One full tree of depth 18: level k tests feature k, so the path spells the vector's bits."""
+    depth = 18
+    inner = (1 << depth) - 1
+    node = F.col("id")
+    leaf = node - inner
+    one_hot = F.array(*[(leaf % 3 == c).cast("double") for c in range(3)])
+    is_leaf = node >= inner
+    nodes = spark.range(2 * inner + 1).select(
+        F.lit("deep").alias("model"),
+        F.lit(0).alias("tree_id"),
+        node.cast("int").alias("node_id"),
+        F.when(~is_leaf, F.floor(F.log2(node + 1)).cast("int")).alias("feature_idx"),
+        F.when(~is_leaf, F.lit(0.5)).alias("threshold"),
+        F.when(~is_leaf, (2 * node + 1).cast("int")).alias("left_id"),
+        F.when(~is_leaf, (2 * node + 2).cast("int")).alias("right_id"),
+        F.when(is_leaf, one_hot).alias("probabilities"),
+    )
+    forest = load_forest(nodes, "deep", n_features=depth)
+    assert forest.n_nodes == 2 * inner + 1
+
+    codes = [0, 1, 2, 77_777, inner]
+    vectors = [(c, [float(c >> (depth - 1 - k) & 1) for k in range(depth)]) for c in codes]
+    spark.createDataFrame(vectors, "code int, f array<double>").write.parquet(f"{scratch}/vectors")
+    batch = spark.read.parquet(f"{scratch}/vectors")
+    stream = spark.readStream.schema(batch.schema).parquet(f"{scratch}/vectors")
+    query = (
+        stream.select("code", forest.label_index(F.col("f")).alias("label"))
+        .writeStream.format("parquet").option("checkpointLocation", f"{scratch}/progress")
+        .trigger(availableNow=True).start(f"{scratch}/scored")
+    )
+    query.awaitTermination()
+    expected = {c: c % 3 for c in codes}
+    assert dict(batch.select("code", forest.label_index(F.col("f"))).collect()) == expected
+    assert dict(spark.read.parquet(f"{scratch}/scored").collect()) == expected
