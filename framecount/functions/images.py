@@ -115,22 +115,26 @@ def gray_tiles(
     )
 
 
-def png_gray_tiles(
-    payload: Column, geometry: Geometry = DEFAULT_GEOMETRY, divisor: float = MODEL_GRAY_DIVISOR
+def image_gray_tiles(
+    payload: Column,
+    geometry: Geometry = DEFAULT_GEOMETRY,
+    divisor: float = MODEL_GRAY_DIVISOR,
+    image_format: str = "png",
 ) -> Column:
     """Fused decode, crop, tile and gray: ``struct<width, height, tiles>``.
 
-    Null when the payload is not a complete PNG; ``tiles`` is null when the frame
-    is too small for the grid. Only the features leave the UDF, never pixels.
+    Null when the payload is not a complete image of the format, ``png`` or
+    ``jpg``; ``tiles`` is null when the frame is too small for the grid. Only the features leave the UDF, never pixels.
     """
     return _call(
-        "fc_png_gray_tiles",
+        "fc_image_gray_tiles",
         payload,
         geometry.right,
         geometry.top,
         geometry.rows,
         geometry.cols,
         F.lit(float(divisor)),
+        image_format,
     )
 
 

@@ -68,7 +68,7 @@ FUNCTIONS = {
     "fc_crop_frame": ("framecount.udf.ImageUdfs$CropFrame", _FRAME),
     "fc_tile_frame": ("framecount.udf.ImageUdfs$TileFrame", T.ArrayType(_TILE)),
     "fc_gray_tiles": ("framecount.udf.ImageUdfs$GrayTiles", T.ArrayType(T.ArrayType(T.DoubleType()))),
-    "fc_png_gray_tiles": ("framecount.udf.ImageUdfs$PngGrayTiles", _GRAY_FRAME),
+    "fc_image_gray_tiles": ("framecount.udf.ImageUdfs$ImageGrayTiles", _GRAY_FRAME),
     "fc_unpack_rgb": ("framecount.udf.ImageUdfs$UnpackRgb", T.ArrayType(_RGB)),
     "fc_encode_frame": ("framecount.udf.ImageUdfs$EncodeFrame", T.BinaryType()),
     "fc_class_shares": ("framecount.udf.TreeModel$ClassShares", T.ArrayType(T.ArrayType(T.DoubleType()))),
@@ -133,7 +133,7 @@ def build_jar(classes_of: str, cache_dir: str | None = None) -> str:
 def register_image_functions(spark: SparkSession) -> None:
     """Make the ``fc_*`` image functions callable in this session (idempotent)."""
     with _LOCK:
-        if spark.catalog.functionExists("fc_png_gray_tiles"):
+        if spark.catalog.functionExists("fc_class_shares"):
             return
         jar = spark.conf.get("spark.framecount.udfJar", None) or build_jar(class_path(spark))
         spark.sql(f"ADD JAR '{jar}'")

@@ -140,7 +140,7 @@ def score_files(
         F.sha2(F.col("content"), 256).alias("digest"),
         "content",
     )
-    f = images.attach(base, frame=images.png_gray_tiles(F.col("content"), geometry)).drop("content")
+    f = images.attach(base, frame=images.image_gray_tiles(F.col("content"), geometry)).drop("content")
     w, h = F.col("frame.width"), F.col("frame.height")
     reason = (
         F.when(F.col("ts_ms").isNull(), F.lit("name"))
@@ -166,3 +166,30 @@ def backfill_counts(scored_files: DataFrame) -> DataFrame:
     return v.groupBy("camera_id", "ts_ms").agg(
         F.count(F.lit(1)).alias("frames"), F.sum("count").cast("long").alias("count")
     ).select("camera_id", "ts_ms", times.to_timestamp(F.col("ts_ms")).alias("t"), "frames", "count")
+
+
+def fill_holes(streamed: DataFrame, archived: DataFrame, window_ms: int = MATCH_WINDOW_MS) -> DataFrame:
+    """Streamed counts plus the archived ones of cameras without a streamed count within ``window_ms``.
+
+    Times are compared in cells as wide as the window, so each archived row looks
+    at three cells and at most one earliest and one latest streamed time in each.
+    """
+    cell = F.floor(F.col("ts_ms") / F.lit(window_ms)).cast("long")
+    times_seen = streamed.filter(F.col("camera_id").isNotNull()).groupBy("camera_id", cell.alias("cell")).agg(
+        F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms")
+    )
+    near = (
+        archived.select("camera_id", "ts_ms", F.explode(F.array(cell - 1, cell, cell + 1)).alias("cell"), cell.alias("own"))
+        .join(times_seen, ["camera_id", "cell"])
+        .filter(
+            (F.col("cell") == F.col("own"))
+            | ((F.col("cell") < F.col("own")) & (F.col("ts_ms") - F.col("last_ms") <= window_ms))
+            | ((F.col("cell") > F.col("own")) & (F.col("first_ms") - F.col("ts_ms") <= window_ms))
+        )
+        .select("camera_id", "ts_ms")
+    )
+    holes = archived.filter(F.col("camera_id").isNotNull()).join(near, ["camera_id", "ts_ms"], "left_anti")
+    columns = ["camera_id", "ts_ms", "t", "frames", "count"]
+    return streamed.select(*columns, F.lit("stream").alias("source")).unionByName(
+        holes.select(*columns, F.lit("archive").alias("source"))
+    )

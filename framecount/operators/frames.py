@@ -8,7 +8,7 @@ Records are validated in a fixed order and the first failing check is the
 record's ``reason``:
 
 ``key``      the key is null or not exactly 8 bytes (the capture time);
-``payload``  the value is not a complete, valid PNG;
+``payload``  the value is not a complete, valid image of the expected format (PNG by default);
 ``size``     the frame is too small for the crop and grid;
 ``width``    the tiles do not have as many pixels as the model has inputs.
 
@@ -75,6 +75,7 @@ def frame_features(
     geometry: Geometry = DEFAULT_GEOMETRY,
     model_width: int = MODEL_INPUT_WIDTH,
     keep: tuple[str, ...] = (),
+    image_format: str = "png",
 ) -> DataFrame:
     """Per row: position, camera, ``ts_ms``, frame size, gray ``tiles`` and ``reason``.
 
@@ -91,7 +92,7 @@ def frame_features(
         key_to_millis(F.col("key")).alias("ts_ms"),
         F.col("value").alias("_payload"),
     )
-    feats = images.attach(base, frame=images.png_gray_tiles(F.col("_payload"), geometry)).drop("_payload")
+    feats = images.attach(base, frame=images.image_gray_tiles(F.col("_payload"), geometry, image_format=image_format)).drop("_payload")
     reason = validation_reason(F.col("key_ok"), F.col("frame"), geometry, model_width)
     return feats.select(
         *POSITION,
@@ -117,9 +118,10 @@ def score_records(
     forest: Forest,
     geometry: Geometry = DEFAULT_GEOMETRY,
     keep: tuple[str, ...] = (),
+    image_format: str = "png",
 ) -> DataFrame:
     """Per row: position, camera, ``ts_ms``, ``reason`` and the frame's vehicle ``count`` (valid rows)."""
-    feats = frame_features(records, geometry, forest.n_features, keep)
+    feats = frame_features(records, geometry, forest.n_features, keep, image_format)
     return feats.select(
         *POSITION,
         "camera_id",

@@ -166,8 +166,9 @@ def road_correlation(counts: DataFrame, cameras: DataFrame, min_hours: int = 6)
 
 def last_seen(counts: DataFrame, cameras: DataFrame, silent_ms: int = times.HOUR_MS) -> DataFrame:
     """Every registered camera with its last frame time and whether it fell silent."""
-    end_ms = counts.agg(F.max("ts_ms")).scalar()
-    last = counts.filter(F.col("camera_id").isNotNull()).groupBy("camera_id").agg(F.max("ts_ms").alias("last_ts_ms"))
+    # One row per camera, kept so that its two uses do not score the frames twice.
+    last = counts.groupBy("camera_id").agg(F.max("ts_ms").alias("last_ts_ms")).checkpoint()
+    end_ms = last.agg(F.max("last_ts_ms")).scalar()
     j = cameras.select("camera_id", "enabled").join(last, "camera_id", "left")
     silent = F.col("last_ts_ms").isNull() | ((end_ms - F.col("last_ts_ms")) > silent_ms)
     return j.select("camera_id", "enabled", "last_ts_ms", F.coalesce(silent, F.lit(True)).alias("silent"))
@@ -191,8 +192,8 @@ def chart_series(
         F.avg("count").alias("count_avg"),
         F.min("count").cast("long").alias("count_min"),
         F.max("count").cast("long").alias("count_max"),
-    )
-    grid = inside.select("camera_id").distinct().select(
+    ).checkpoint()  # small rows; the grid and the join both read them
+    grid = stats.select("camera_id").distinct().select(
         "camera_id",
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))).alias("k"),
     ).select("camera_id", (F.lit(start_ms) + F.col("k") * F.lit(bucket_ms)).alias("b"))

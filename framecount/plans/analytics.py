@@ -13,6 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framecount import session
 from framecount.functions import times
 from framecount.operators import frames, traffic
 from framecount.operators.forest import load_forest
@@ -76,6 +77,7 @@ def road_camera_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 def camera_last_seen(spark: SparkSession, folder: str) -> DataFrame:
     """Last countable frame of every registered camera, and whether it went silent."""
+    session.work_dir(spark)
     return traffic.last_seen(count_vehicles(spark, folder), tables.cameras(spark, folder))
 
 
@@ -87,6 +89,7 @@ def count_chart_series(
     end: datetime = SPAN_END,
 ) -> DataFrame:
     """Dashboard series per camera and bucket, empty buckets included."""
+    session.work_dir(spark)
     return traffic.chart_series(count_vehicles(spark, folder), _ms(start), _ms(end), bucket_minutes * times.MINUTE_MS)
 
 

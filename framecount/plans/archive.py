@@ -15,6 +15,7 @@ from framecount.functions import images
 from framecount.functions.keys import millis_to_key
 from framecount.operators import archive, feeds, frames
 from framecount.operators.forest import DEFAULT_MODEL, load_forest
+from framecount.plans.counting import vehicle_counts
 from framecount.sinks import topic as topic_sink
 from framecount.sources import tables
 
@@ -95,45 +96,61 @@ def encode_frames(spark: SparkSession, folder: str, fmt: str = "jpg") -> DataFra
     )
 
 
-def replay_records(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(records, quarantine) for replaying an archive listing into the frame topic.
-
-    One record per distinct (name, content), under its smallest path; the
-    payload is the decoded image re-encoded as JPEG and the key its capture time.
-    """
-    spark = listing.sparkSession
-    images.use_images(spark)
+def replay_files(listing: DataFrame) -> DataFrame:
+    """Per archive file: camera, capture time, digest, its image as JPEG (``value``) or the ``reason`` it has none."""
+    images.use_images(listing.sparkSession)
     name = archive.file_name(F.col("path"))
-    meta = listing.select(
+    files = listing.select(
         "path",
         name.alias("name"),
         archive.name_camera(name).alias("camera_id"),
         archive.name_capture_millis(name).alias("ts_ms"),
         F.sha2("content", 256).alias("digest"),
+        "content",
     )
-    first = meta.groupBy("name", "digest").agg(F.min("path").alias("path"))
-    chosen = meta.join(first.select("path"), "path", "left_semi")
-    d = images.attach(
-        chosen.join(listing.select("path", "content"), "path").select("path", "camera_id", "ts_ms", "content"),
-        frame=images.decode_png(F.col("content")),
-    ).drop("content")
+    decoded = images.attach(files, frame=images.decode_png(F.col("content"))).drop("content")
     reason = F.when(F.col("ts_ms").isNull(), F.lit("name")).when(F.col("frame").isNull(), F.lit("payload"))
-    d = d.withColumn("reason", reason)
-    quarantine = d.filter(F.col("reason").isNotNull()).select("path", "reason")
-    ok = d.filter(F.col("reason").isNull()).select("path", "camera_id", "ts_ms", images.encode(F.col("frame"), "jpg").alias("value"))
-    out = ok.select("path", "camera_id", "ts_ms", millis_to_key(F.col("ts_ms")).alias("key"), "value")
-    return out, quarantine
+    return decoded.select(
+        "path", "name", "camera_id", "ts_ms", "digest",
+        reason.alias("reason"),
+        F.when(reason.isNull(), images.encode(F.col("frame"), "jpg")).alias("value"),
+    )
+
+
+def publish_archive(spark: SparkSession, listing: DataFrame, out_dir: str) -> DataFrame:
+    """Publish an archive listing to the stand-in topic ``<out_dir>/topic``; unreadable files go to ``quarantine``.
+
+    A name uploaded again with the same content is published once, under its smallest
+    path. Returns the published records with their paths.
+    """
+    replay_files(listing).write.mode("overwrite").parquet(f"{out_dir}/staged")
+    staged = spark.read.parquet(f"{out_dir}/staged")
+    staged.filter(F.col("reason").isNotNull()).select("path", "reason").write.mode("overwrite").parquet(
+        f"{out_dir}/quarantine"
+    )
+    valid = staged.filter(F.col("reason").isNull())
+    chosen = valid.groupBy("name", "digest").agg(F.min("path").alias("path")).select("path")
+    records = valid.join(chosen, "path", "left_semi").select(
+        "path", "camera_id", "ts_ms", millis_to_key(F.col("ts_ms")).alias("key"), "value"
+    )
+    topic_sink.publish_frames(records, FRAME_TOPIC, path=f"{out_dir}/topic")
+    return records
 
 
 def replay_archive_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Replay archived snapshots as JPEG records keyed by capture time (Parquet topic stand-in)."""
-    out_dir = session.run_dir(spark, "replay_archive_to_topic")
-    records, quarantine = replay_records(tables.archive_files(spark, folder))
-    records.write.mode("overwrite").parquet(f"{out_dir}/staged")
-    staged = spark.read.parquet(f"{out_dir}/staged")
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    topic_sink.publish_frames(topic_sink.as_records(staged, FRAME_TOPIC), FRAME_TOPIC, path=f"{out_dir}/topic")
-    return staged
+    return publish_archive(spark, tables.archive_files(spark, folder), session.run_dir(spark, "replay_archive_to_topic"))
+
+
+def fill_counts_from_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """One count history per camera: streamed counts, and archive counts where the stream has a hole.
+
+    An archived frame fills a hole when its camera has no streamed count within 30 seconds.
+    """
+    path = f"{session.run_dir(spark, 'fill_counts_from_archive')}/history"
+    streamed = vehicle_counts(spark, folder)
+    archive.fill_holes(streamed, archive_backfill_counts(spark, folder)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def live_camera_ingest(spark: SparkSession, folder: str, timeout_s: float = 10.0) -> DataFrame:

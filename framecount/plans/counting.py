@@ -115,19 +115,24 @@ def index_count_documents(spark: SparkSession, folder: str) -> DataFrame:
 def rescore_counts(
     spark: SparkSession, folder: str, table: str, models: list[str] | None = None
 ) -> None:
-    """Count all frames with each model and overwrite only those models' partitions of ``table``."""
+    """Count all frames with each model, in one decoding pass, and overwrite only those models' partitions of ``table``."""
     from framecount.operators.forest import model_names
 
     nodes = tables.forest_nodes(spark, folder)
-    for name in models or model_names(nodes):
-        counts = count_vehicles(spark, folder, forest=load_forest(nodes, name))
-        (
-            counts.select(F.lit(name).alias("model"), "camera_id", "ts_ms", "frames", "count")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("model")
-            .parquet(table)
-        )
+    forests = [load_forest(nodes, name) for name in models or model_names(nodes)]
+    features = frames.frame_features(frames.spread(tables.frame_records(spark, folder)))
+    per_model = F.array(*[
+        F.struct(F.lit(f.name).alias("model"), frames.frame_count(F.col("tiles"), f).alias("count")) for f in forests
+    ])
+    scored = features.select(*frames.POSITION, "camera_id", "ts_ms", "reason", F.inline(per_model))
+    (
+        frames.count_per_frame(scored, ("model", "camera_id"))
+        .drop("t")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("model")
+        .parquet(table)
+    )
 
 
 def rescore_counts_with_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,7 +97,7 @@ def gray_features(spark: SparkSession, folder: str, geometry: Geometry = DEFAULT
     r = unique_frame_records(spark, folder).select(
         *POSITION, "camera_id", key_to_millis(F.col("key")).alias("ts_ms"), "value"
     )
-    g = images.attach(r, frame=images.png_gray_tiles(F.col("value"), geometry))
+    g = images.attach(r, frame=images.image_gray_tiles(F.col("value"), geometry))
     return g.select(*POSITION, "camera_id", "ts_ms", F.posexplode("frame.tiles").alias("tile_idx", "features"))
 
 
@@ -130,7 +130,7 @@ def frame_brightness_series(spark: SparkSession, folder: str, geometry: Geometry
     r = frames.spread(tables.frame_records(spark, folder)).select(
         *POSITION, "camera_id", key_to_millis(F.col("key")).alias("ts_ms"), "value"
     )
-    g = images.attach(r, frame=images.png_gray_tiles(F.col("value"), geometry, divisor=LIGHTNESS_DIVISOR))
+    g = images.attach(r, frame=images.image_gray_tiles(F.col("value"), geometry, divisor=LIGHTNESS_DIVISOR))
     flat = F.flatten("frame.tiles")
     mean = F.aggregate(flat, F.lit(0.0), lambda a, x: a + x) / F.size(flat)
     # One small row per delivery; repeats are resolved on these rows, not on payloads.

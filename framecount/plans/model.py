@@ -138,6 +138,17 @@ def label_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return labels.label_agreement(tables.tile_labels(spark, folder))
 
 
+def tile_label_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Where human labels are too thin to train on: annotated tiles per camera, position and class."""
+    return labels.label_coverage(tables.tile_labels(spark, folder), tables.archive_files(spark, folder))
+
+
+def weighted_tile_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """One label per annotated tile, with votes weighed by each annotator's estimated reliability."""
+    session.work_dir(spark)
+    return labels.weighted_labels(tables.tile_labels(spark, folder))
+
+
 def evaluate_tile_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Confusion matrix of each stored model against the human majority labels."""
     nodes = tables.forest_nodes(spark, folder)

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framecount import session
-from framecount.operators.forest import load_forest
+from framecount.operators.forest import Forest, load_forest
+from framecount.plans import archive
 from framecount.sources import tables
 from framecount.streaming import jobs
 
@@ -49,6 +50,21 @@ def stream_counts_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.upserted_counts(spark, table)
 
 
+def published_frame_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the archive into the frame topic as JPEG, read the topic back as a stream and count vehicles."""
+    out, forest, _ = _setup(spark, folder, "published_frame_counts")
+    archive.publish_archive(spark, tables.archive_files(spark, folder), out)
+    return count_published(spark, out, forest)
+
+
+def count_published(spark: SparkSession, out: str, forest: Forest) -> DataFrame:
+    """Count what was published to ``<out>/topic`` since the last call; returns all counts so far."""
+    records = tables.frame_record_stream(spark, f"{out}/topic", max_files_per_trigger=1000, name="part-")
+    table = f"{out}/counts"
+    jobs.run_to_end(jobs.start_counts_upsert(records, forest, table, out, trigger=NOW, image_format="jpg"))
+    return jobs.upserted_counts(spark, table)
+
+
 def stream_dedupe_records(spark: SparkSession, folder: str) -> DataFrame:
     """The record stream with repeated deliveries of a topic position dropped."""
     out = session.run_dir(spark, "stream_dedupe_records")

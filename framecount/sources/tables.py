@@ -93,8 +93,8 @@ def frame_record_stream(
 def kafka_record_stream(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
     """Frame records from a Kafka topic (needs the Spark Kafka connector on the classpath).
 
-    The source's own columns are kept; ``camera_id`` is null unless a later
-    step fills it from a header or a lookup.
+    The source's own columns are kept; ``camera_id`` comes from the header that
+    :func:`framecount.sinks.topic.publish_frames` writes.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -107,9 +107,11 @@ def kafka_record_stream(spark: SparkSession, servers: str, topic: str, **options
         reader = reader.option(k, v)
     from pyspark.sql import functions as F
 
+    from framecount.sinks.topic import camera_of
+
     return reader.load().select(
         "topic", "partition", "offset", "key", "value", "timestamp",
         F.col("timestampType").alias("timestamp_type"),
-        F.lit(None).cast("long").alias("camera_id"),
+        camera_of(F.col("headers")).alias("camera_id"),
         "headers",
     )

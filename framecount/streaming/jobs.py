@@ -140,11 +140,16 @@ def start_event_time_counts(
 
 
 def start_counts_upsert(
-    records: DataFrame, forest: Forest, table: str, out_dir: str, trigger: str = DEFAULT_TRIGGER
+    records: DataFrame,
+    forest: Forest,
+    table: str,
+    out_dir: str,
+    trigger: str = DEFAULT_TRIGGER,
+    image_format: str = "png",
 ) -> StreamingQuery:
-    """Merge each batch's counts into the bucketed counts table at ``table``, once per batch id."""
+    """Merge each batch's counts into the counts table at ``table``, once per batch id."""
     spark = records.sparkSession
-    scored = _unique(frames.score_records(records, forest))
+    scored = _unique(frames.score_records(records, forest, image_format=image_format))
     upsert.ensure_table(spark, table)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:

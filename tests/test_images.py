@@ -44,7 +44,7 @@ def _golden_png(side, ks):
 @pytest.mark.parametrize("side,ks", [(4, GOLDEN_4x4), (9, GOLDEN_9x9)])
 def test_gray_goldens(spark, side, ks):
     df = _frames(spark, [_golden_png(side, ks)])
-    row = df.select(images.png_gray_tiles(F.col("payload"), WHOLE).alias("g")).first()
+    row = df.select(images.image_gray_tiles(F.col("payload"), WHOLE).alias("g")).first()
     feats = row["g"]["tiles"][0]
     assert len(feats) == side * side
     for got, k in zip(feats, ks):
@@ -109,7 +109,7 @@ def test_crop_tile_and_remainders(spark):
 def test_fused_equals_stepwise(spark, sf001):
     images.use_images(spark)
     recs = spark.read.parquet(f"{sf001}/frame_records.parquet").select("offset", "value")
-    fused = recs.select("offset", images.png_gray_tiles(F.col("value")).alias("g"))
+    fused = recs.select("offset", images.image_gray_tiles(F.col("value")).alias("g"))
     step = recs.select("offset", images.gray_tiles(images.decode_png(F.col("value"))).alias("t"))
     j = {r["offset"]: r["g"]["tiles"] if r["g"] else None for r in fused.collect()}
     for r in step.collect():
@@ -119,7 +119,7 @@ def test_fused_equals_stepwise(spark, sf001):
 def test_too_small_frames_have_no_tiles(spark):
     small = rgb_png(323, 37, lambda x, y: (1, 2, 3))
     ok = rgb_png(324, 37, lambda x, y: (1, 2, 3))
-    rows = _frames(spark, [small, ok]).orderBy("id").select(images.png_gray_tiles(F.col("payload")).alias("g")).collect()
+    rows = _frames(spark, [small, ok]).orderBy("id").select(images.image_gray_tiles(F.col("payload")).alias("g")).collect()
     assert rows[0]["g"]["tiles"] is None
     assert len(rows[1]["g"]["tiles"]) == 16 and all(len(t) == 1 for t in rows[1]["g"]["tiles"])
 

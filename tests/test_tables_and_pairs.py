@@ -65,7 +65,7 @@ def test_near_duplicates_equal_all_pairs(spark):
             tiles = [[v + rnd.uniform(-jitter, jitter) for v in t] for t in base]
             frames.append(("topic", cam, 0, cam * 100 + i, tiles))
     df = spark.createDataFrame(frames, "topic string, camera_id long, partition int, offset long, tiles array<array<double>>")
-    got = {(r["camera_id"], r["offset_a"], r["offset_b"]) for r in near_duplicate_pairs(df, d).collect()}
+    got = {(r["camera_id"], r["offset_a"], r["offset_b"]) for r in near_duplicate_pairs(df.withColumn("image", F.sha2(F.col("tiles").cast("string"), 256)), d).collect()}
     want = set()
     for a, b in itertools.combinations(frames, 2):
         if a[1] != b[1]:
