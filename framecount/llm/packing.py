@@ -27,6 +27,11 @@ from framecount.llm import shared
 
 CAPACITY = 4096
 END_ID = 1
+COMBINING = "\u0300"  # Unicode's first combining mark; text of earlier characters is in composed form already
+
+# Byte-level vocabularies write every byte as a visible character: its own, or the next one from 256 on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARACTERS = dict(zip([*_VISIBLE, *(b for b in range(256) if b not in _VISIBLE)], [*_VISIBLE, *range(256, 324)]))
 
 
 class WordEncoder:
@@ -51,8 +56,10 @@ class WordEncoder:
 
     def _word(self, word: bytes) -> bytes:
         text = word.decode()
-        if text.isascii() and text.isprintable():  # normalising is lower-casing, and bytes stand for themselves
+        if text.isprintable() and (text.isascii() or max(text) < COMBINING):  # normalising is lower-casing
             pieces = self.split(text.lower())
+            if not text.isascii():
+                pieces = [p.encode().decode("latin-1").translate(BYTE_CHARACTERS) for p in pieces]
         else:
             pieces = [piece for piece, _ in self.pre_tokenize(self.normalize(text))]
         return b"".join([self.pieces[p] for p in pieces])

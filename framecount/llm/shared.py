@@ -54,16 +54,24 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordCache(dict):
-    """Results by word, computed when first asked for; emptied when full, so that its memory is bounded."""
+    """Results by word, computed when first asked for, in bounded memory.
+
+    When half of ``limit`` is full, its words become the older half and replace the one
+    before; a word asked for again moves back, so that rare words do not push out common ones.
+    """
 
     def __init__(self, compute: Callable, limit: int = 400_000, longest: int = 64):
         super().__init__()
         self.compute, self.limit, self.longest = compute, limit, longest
+        self.older: dict = {}
 
     def __missing__(self, word):
-        value = self.compute(word)
+        value = self.older.get(word)
+        if value is None:
+            value = self.compute(word)
         if len(word) <= self.longest:
-            if len(self) >= self.limit:
+            if 2 * len(self) >= self.limit:
+                self.older = dict(self)
                 self.clear()
             self[word] = value
         return value

@@ -35,6 +35,13 @@ def _check_places(rows, capacity):
     return len(by)
 
 
+def test_word_ids_equal_the_tokenizers_for_every_latin_character(tokenizer):
+    with open(shared.tokenizer_file("word_bpe_49k.json"), "rb") as f:
+        encoder = packing.WordEncoder(f.read())
+    text = " ".join(f"a{chr(c)}B {chr(c)}{chr(c)}! 1{chr(c)}" for c in range(33, 0x320))
+    assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == _ids(tokenizer, text)[:-1]
+
+
 def test_odd_texts(spark, tokenizer):
     texts = [None, "", " \n", "It's 3.50€ — ÀÉÎ café café", "a\x1cb \x85c　d\x00e", "<|endoftext|> x", "word " * 3000, "ΣΑΣ İstanbul ß", "y" * 5000, "don't DON'T"]
     rows = [(i, t, 7) for i, t in enumerate(texts)] + [(6, texts[6], None), (None, "null id", None)]
