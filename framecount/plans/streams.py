@@ -100,3 +100,17 @@ def stream_stale_cameras(spark: SparkSession, folder: str) -> DataFrame:
     alerts = spark.read.parquet(f"{out}/alerts")
     cams = tables.cameras(spark, folder).select("camera_id", "site_name", "road", "enabled")
     return alerts.join(cams, "camera_id", "left")
+
+
+def stream_archive_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Archived snapshots counted as their listing grows, re-uploads once; counts merged by key."""
+    out = session.run_dir(spark, "stream_archive_counts")
+    forest = load_forest(tables.forest_nodes(spark, folder))
+    return count_archived(spark, tables.archive_file_stream(spark, folder), forest, out)
+
+
+def count_archived(spark: SparkSession, listing: DataFrame, forest: Forest, out: str) -> DataFrame:
+    """Count the snapshots that a listing stream holds since the last call with ``out``; returns all counts so far."""
+    table = f"{out}/counts"
+    jobs.run_to_end(jobs.start_archive_counts(listing, forest, table, out, trigger=NOW))
+    return jobs.upserted_counts(spark, table)

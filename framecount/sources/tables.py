@@ -90,6 +90,19 @@ def frame_record_stream(
     )
 
 
+def archive_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """The stored archive listing read as a file stream, like :func:`frame_record_stream`.
+
+    Each Parquet file holds the binary-file rows of one delivery of snapshots.
+    """
+    return (
+        spark.readStream.schema(ARCHIVE_SCHEMA)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("pathGlobFilter", f"{ARCHIVE_FILES}*.parquet")
+        .parquet(folder)
+    )
+
+
 def kafka_record_stream(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
     """Frame records from a Kafka topic (needs the Spark Kafka connector on the classpath).
 
