@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -119,17 +121,23 @@ def feature_summary_stats(spark: SparkSession, folder: str) -> DataFrame:
 
     Copies of a record must count once, so the records are de-duplicated before
     decoding (a shuffle of the compressed payloads, not of the much larger
-    decoded features).
+    decoded features). Each task sums up its tiles as vectors.
     """
-    records = unique_frame_records(spark, folder)
-    f = frames.frame_features(records)
-    x = f.select(F.explode("tiles").alias("t")).select(F.posexplode("t").alias("feature_idx", "v"))
-    return x.groupBy(F.col("feature_idx").cast("int").alias("feature_idx")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("v").alias("mean"),
-        F.stddev_pop("v").alias("std"),
-        F.min("v").alias("min"),
-        F.max("v").alias("max"),
+    f = frames.frame_features(unique_frame_records(spark, folder))
+    tiles = f.select(F.explode("tiles").alias("t")).select(array_to_vector(F.col("t").cast("array<double>")).alias("v"))
+    summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(F.col("v"))
+    # Grouped by a constant, so that no tiles give no rows.
+    s = tiles.groupBy(F.lit(0).alias("all")).agg(summary.alias("s")).select(
+        F.col("s.count").alias("n"), *(vector_to_array(f"s.{m}").alias(m) for m in ("mean", "variance", "min", "max"))
+    )
+    x = s.select("n", F.posexplode(F.arrays_zip("mean", "variance", "min", "max")).alias("feature_idx", "v"))
+    return x.select(
+        F.col("feature_idx").cast("int").alias("feature_idx"),
+        "n",
+        "v.mean",
+        F.sqrt(F.col("v.variance") * (F.col("n") - 1) / F.col("n")).alias("std"),
+        "v.min",
+        "v.max",
     )
 
 
