@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framecount.llm import graph, linking, shared
@@ -93,19 +93,21 @@ def _similar(left: list[np.ndarray], right: list[np.ndarray], similarity: float)
     return common / union >= similarity
 
 
-def join(spark: SparkSession, docs: DataFrame, similarity: float = SIMILARITY, n: int = WORDS, recall: float = RECALL, rows: int = ROWS) -> DataFrame:
-    """Links between documents whose word ``n``-gram sets are at least this similar.
+def text_id(column: str = "text") -> Column:
+    """The digest that names a text; a null counts as the empty text."""
+    return F.unhex(F.md5(shared.whole_text(column)))
 
-    Returns for every row of ``docs`` its ``doc_id``, ``class_id`` (smallest id it reaches
-    by links) and ``n_links`` (other documents linked to it, copies included). Texts
-    without words, null ones among them, link with nothing; neither do rows without an
-    id. Rows that share an id count as documents of their own and share a class if their
-    texts do.
+
+def _classes(spark: SparkSession, docs: DataFrame, similarity: float, n: int, recall: float, rows: int) -> tuple[DataFrame, DataFrame]:
+    """The signed rows of ``docs``, and its different texts.
+
+    A text has its ``text_id``, the smallest ``id`` of its ``copies``, the ``root`` of the
+    texts it hangs together with, and the number ``n`` of documents with another text linked to it.
     """
     ship_package(spark)
     bands = bands_for(similarity, recall, rows)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", shared.whole_text().alias("text")).select("doc_id", F.unhex(F.md5("text")).alias("text_id"), F.col("text").cast("binary").alias("text"))
+    texts = docs.select("doc_id", text_id().alias("text_id"), shared.whole_text().cast("binary").alias("text"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,14 +166,41 @@ def join(spark: SparkSession, docs: DataFrame, similarity: float = SIMILARITY, n
     classes = graph.components(links.select("a", "b")).select(F.col("node").alias("text_id"), "root")
     counts = links.groupBy(F.col("a").alias("text_id")).agg(F.sum("n").alias("n"))
     known = different.drop("bands").join(classes, "text_id", "left").withColumn("root", F.coalesce("root", "text_id"))
+    return signed, known.join(counts, "text_id", "left")
+
+
+def join(spark: SparkSession, docs: DataFrame, similarity: float = SIMILARITY, n: int = WORDS, recall: float = RECALL, rows: int = ROWS) -> DataFrame:
+    """Links between documents whose word ``n``-gram sets are at least this similar.
+
+    Returns for every row of ``docs`` its ``doc_id``, ``class_id`` (smallest id it reaches
+    by links) and ``n_links`` (other documents linked to it, copies included). Texts
+    without words, null ones among them, link with nothing; neither do rows without an
+    id. Rows that share an id count as documents of their own and share a class if their
+    texts do.
+    """
+    signed, known = _classes(spark, docs, similarity, n, recall, rows)
     smallest = known.groupBy("root").agg(F.min("id").alias("class_id"))
-    known = known.join(smallest, "root").join(counts, "text_id", "left")
+    known = known.join(smallest, "root")
     known = known.select("text_id", "class_id", (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"))
-    found = linkable.select("doc_id", "text_id").join(known, "text_id").select("doc_id", "class_id", "n_links")
+    found = signed.filter("doc_id is not null and bands is not null").select("doc_id", "text_id").join(known, "text_id").select("doc_id", "class_id", "n_links")
     alone = signed.filter("doc_id is null or bands is null").select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
     return found.unionByName(alone)
 
 
+def one_of_each(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for each class of similar texts: that of the smallest id, then text digest.
+
+    An id may stand in several rows, with one text or with different ones. Rows without an
+    id or without words are in no class and stay.
+    """
+    _, known = _classes(spark, docs, SIMILARITY, WORDS, RECALL, ROWS)
+    first = known.groupBy("root").agg(F.min(F.struct("id", "text_id")).alias("first"))
+    first = first.select(F.col("first.id").alias("doc_id"), F.col("first.text_id").alias("_text_id"))
+    in_class = F.col("doc_id").isNotNull() & shared.whole_text().rlike(r"[^\x20\x09-\x0D]")
+    chosen = docs.filter(in_class).withColumn("_text_id", text_id()).join(first, ["doc_id", "_text_id"], "left_semi")
+    return chosen.dropDuplicates(["doc_id", "_text_id"]).select(docs.columns).unionByName(docs.filter(~in_class))
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate classes of the documents table."""
     return join(spark, shared.table(spark, folder, "documents"))

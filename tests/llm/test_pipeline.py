@@ -37,3 +37,12 @@ def test_odd_rows(spark, sf001, rows):
         found = stage(spark, docs, sf001)
         assert found.columns == docs.columns and found.count() == len(rows)
     assert corpus_pipeline.pack(spark, docs, sf001).count() == len(rows)
+
+
+def test_one_row_of_each_group_stays_whatever_its_ids(spark, sf001):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(1, a, "x"), (1, a, "x"), (1, a, "y"), (2, a, "x"), (2, b, "x"), (1, c, "x"), (3, c + " end", "x"), (3, None, "x"), (3, None, "x"), (None, a, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, root string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, sf001)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id or 0, r.text or "") for r in kept.collect())) == [(0, a), (1, a), (1, c), (2, b), (3, ""), (3, "")]
