@@ -10,6 +10,7 @@ estimation works on a small table however many documents there are.
 
 from __future__ import annotations
 
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from itertools import compress
@@ -23,10 +24,12 @@ from framecount.llm import shared
 from framecount.session import ship_package
 
 SYMBOLS = b"#*$%&|<>"
-STATS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_same_neighbours"]
+STATS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_same_neighbours", "n_caseless"]
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 _UPPER = bytes(range(ord("A"), ord("Z") + 1))
+_ASCII = bytes(range(128))
+_CASELESS = "2 * n_caseless > word_chars"  # mostly in a script without capitals, whose absence then says nothing
 
 # Rule: (bad if, good if), on the statistics of a document; it abstains where neither holds.
 # Most rules know one kind of junk and have nothing to say for a document without it.
@@ -37,7 +40,10 @@ RULES = {
     "same_neighbours": ("n_same_neighbours > 0.1 * n_words", "false"),
     "word_length": ("word_chars < 3 * n_words or word_chars > 12 * n_words", "false"),
     "upper_case": ("n_upper > 0.3 * word_chars", "false"),
-    "prose": ("n_upper = 0", "n_symbols = 0 and n_upper between 1 and 0.3 * word_chars and n_same_neighbours <= 0.1 * n_words"),
+    "prose": (
+        f"n_upper = 0 and not {_CASELESS}",
+        f"n_symbols = 0 and (n_upper > 0 or {_CASELESS}) and n_upper <= 0.3 * word_chars and n_same_neighbours <= 0.1 * n_words",
+    ),
 }
 
 
@@ -53,11 +59,24 @@ def _repeated(words: list[bytes]) -> int:
     return sum(covered)
 
 
+def _letter_cases(characters: str) -> tuple[int, int]:
+    """How many characters are capitals, and how many belong to scripts that write prose without capitals."""
+    upper = caseless = 0
+    for character, n in Counter(characters).items():
+        if unicodedata.category(character) in ("Lu", "Lt"):
+            upper += n
+        # Georgian letters have capitals in Unicode, but sentences and names do not begin with them.
+        elif unicodedata.category(character) in ("Lo", "Lm", "Mn", "Mc") or "\u10d0" <= character <= "\u10ff":
+            caseless += n
+    return upper, caseless
+
+
 def text_stats(text: bytes) -> tuple[int, ...]:
     """The values of ``STATS`` for a UTF-8 text; words are runs of anything but ASCII white space."""
     words = text.split()
     joined = b"".join(words)
     lines = [line for line in text.split(b"\n") if line.strip()]
+    upper, caseless = _letter_cases(joined.translate(None, _ASCII).decode())
     return (
         len(words),
         len(joined.decode()),
@@ -65,8 +84,9 @@ def text_stats(text: bytes) -> tuple[int, ...]:
         len(lines) - len(set(lines)),
         _repeated(words),
         len(lines),
-        len(joined) - len(joined.translate(None, _UPPER)),
+        len(joined) - len(joined.translate(None, _UPPER)) + upper,
         sum(map(bytes.__eq__, words, words[1:])),
+        caseless,
     )
 
 

@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from framecount.llm import rules, shared
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -42,3 +44,35 @@ def test_empty_and_tiny_tables(spark):
     docs = spark.createDataFrame([(1, None), (1, None), (None, "Some words. " * 3)], "doc_id long, text string")
     assert [r.kept for r in rules.filtered(docs).collect()] == [False] * 3
     assert rules.filtered(docs.limit(0)).count() == 0
+
+
+# Word lists made up for the test; a text is a shuffle of them in sentences.
+LANGUAGES = {
+    "ru": "город река старый дом человек видел большой мост утром дорога снова новый школа книга говорил вечер письмо лес",
+    "el": "πόλη ποτάμι παλιό σπίτι άνθρωπος είδε μεγάλη γέφυρα πρωί δρόμος ξανά νέο σχολείο βιβλίο μίλησε βράδυ γράμμα δάσος",
+    "ar": "مدينة نهر قديم بيت رجل رأى كبير جسر صباح طريق مرة جديد مدرسة كتاب تكلم مساء رسالة غابة",
+    "hi": "शहर नदी पुराना मकान आदमी देखा बड़ा पुल सुबह सड़क फिर नया विद्यालय किताब बोला शाम चिट्ठी जंगल",
+    "ka": "ქალაქი მდინარე ძველი სახლი კაცი ნახა დიდი ხიდი დილა გზა ისევ ახალი სკოლა წიგნი თქვა საღამო წერილი ტყე",
+}
+
+
+def _prose(words, rng):
+    sentences = [" ".join(rng.sample(words, 9)) for _ in range(12)]
+    return " ".join(s[0].upper() + s[1:] + "." for s in sentences)
+
+
+@pytest.mark.parametrize("language", LANGUAGES)
+@pytest.mark.parametrize("alone", [True, False])
+def test_clean_text_of_any_script_is_kept(spark, sf001, language, alone):
+    rng = random.Random(5)
+    texts = [_prose(LANGUAGES[language].split(), rng) for _ in range(20)]
+    if language == "ka":  # written without capitals
+        texts = [t.lower() for t in texts]
+    docs = spark.createDataFrame([(-1 - i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    if not alone:
+        docs = docs.unionByName(shared.table(spark, sf001, "documents").select("doc_id", "text"))
+    found = [r for r in rules.filtered(docs).collect() if r.doc_id < 0]
+    assert len(found) == 20 and all(r.kept for r in found)
+    junk = [(i, t + " #|" * 60) for i, t in enumerate(texts[:5])]
+    mixed = docs.unionByName(spark.createDataFrame([(10**9 + i, t) for i, t in junk], "doc_id long, text string"))
+    assert not any(r.kept for r in rules.filtered(mixed).collect() if r.doc_id >= 10**9)
