@@ -1,4 +1,10 @@
-"""Known licences: full texts of short ones, and the names that notices use, by SPDX id."""
+"""Known licences: full texts, standard headers and headings, and the names that notices use, by SPDX id.
+
+The long texts are in the folder ``license_files``.
+"""
+
+import re
+from pathlib import Path
 
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -60,20 +66,80 @@ required.
 }
 
 NAMES = {
-    "MIT": ["MIT License"],
-    "ISC": ["ISC License"],
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
-    "BSD-2-Clause": ["BSD 2-Clause License"],
-    "BSD-3-Clause": ["BSD 3-Clause License"],
-    "MPL-2.0": ["Mozilla Public License, version 2.0"],
-    "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL v2"],
-    "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL v3"],
-    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU LGPL v3"],
-    "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU AGPL v3"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GNU General Public License v2.0", "GNU GPL v2"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3.0", "GNU GPL v3"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU Lesser General Public License v3.0", "GNU LGPL v3"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU Affero General Public License v3.0", "GNU AGPL v3"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0"],
-    "CC0-1.0": ["CC0 1.0"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal"],
 }
 
-NOTICES = ["{}", "Licensed under {}.", "Licensed under the {}.", "Released under the {}.", "This work is licensed under the {}.", "This work is licensed under {}."]
+NOTICES = [
+    "{}",
+    "Licensed under {}.",
+    "Licensed under the {}.",
+    "Released under the {}.",
+    "This work is licensed under the {}.",
+    "This work is licensed under {}.",
+    "This work is licensed under a {}.",
+]
+
+_APACHE = [
+    'Licensed under the Apache License, Version 2.0 (the "License")',
+    "; you may not use this file except in compliance with the License.",
+    " You may obtain a copy of the License at",
+    " http://www.apache.org/licenses/LICENSE-2.0",
+    """ Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on
+an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
+language governing permissions and limitations under the License.""",
+]
+
+# What stands above the text of a licence or at the top of a file under it.
+HEADERS = {
+    "Apache-2.0": ["".join(_APACHE[:n]) for n in range(1, len(_APACHE) + 1)]
+    + ["Apache License Version 2.0, January 2004", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"],
+    "MPL-2.0": [
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+    ],
+    "GPL-2.0": ["GNU General Public License Version 2, June 1991"],
+    "GPL-3.0": ["GNU General Public License Version 3, 29 June 2007"],
+    "LGPL-3.0": ["GNU Lesser General Public License Version 3, 29 June 2007"],
+    "AGPL-3.0": ["GNU Affero General Public License Version 3, 19 November 2007"],
+    "CC-BY-4.0": ["Attribution 4.0 International", "Creative Commons Attribution 4.0 International Public License"],
+    "CC-BY-SA-4.0": ["Attribution-ShareAlike 4.0 International", "Creative Commons Attribution-ShareAlike 4.0 International Public License"],
+    "CC-BY-NC-4.0": ["Attribution-NonCommercial 4.0 International", "Creative Commons Attribution-NonCommercial 4.0 International Public License"],
+}
+for _id, _name in {"GPL": "General", "LGPL": "Lesser General", "AGPL": "Affero General"}.items():
+    for _version in (2, 3) if _id == "GPL" else (3,):
+        HEADERS[f"{_id}-{_version}.0"] += [
+            f"""This {thing} is free software: you can redistribute it and/or modify it under the terms of the GNU {_name} Public
+License as published by the Free Software Foundation, {terms}"""
+            for thing in ("program", "library")
+            for terms in (f"either version {_version} of the License, or (at your option) any later version.", f"version {_version} of the License.", f"version {_version}.")
+        ]
+
+
+def known() -> list[tuple[str, str]]:
+    """Licence id and text of every form in which a licence is recognised."""
+    found = [(i, notice.format(name)) for i, names in NAMES.items() for name in names for notice in NOTICES]
+    found += [(i, f"SPDX-License-Identifier: {i}") for i in {**TEXTS, **NAMES}]
+    found += [(i, header) for i, headers in HEADERS.items() for header in headers]
+    found += [(i, heading + text) for i, text in TEXTS.items() for heading in ("", *(f"{name}\n" for name in NAMES.get(i, [])))]
+    for path in sorted((Path(__file__).parent / "license_files").glob("*.txt")):
+        text = path.read_text(encoding="utf-8")
+        found.append((path.stem, text))
+        # Copies often leave out the advice that follows the terms, or surrounds them.
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        parts = re.split(r"\n=====+\n", text)
+        found += [(path.stem, terms + end), (path.stem, terms)] if end else []
+        found += [(path.stem, parts[2])] if len(parts) == 4 else []
+    return found

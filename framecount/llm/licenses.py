@@ -1,16 +1,14 @@
 """Licence scan: canonical digests of texts looked up among those of known licences.
 
 A text is brought to a canonical form that drops what differs between copies of one
-licence: case, punctuation and white space, copyright lines, and equivalent spellings.
+licence: case, punctuation and white space, copyright statements, and equivalent spellings.
 Its digest is then joined to the digests of known licence texts and notices. Every
-document is looked up as a whole and line by line, as notices usually stand on a line
-of their own.
+document is looked up as a whole, line by line and by paragraph, as notices usually stand
+on a line or in a paragraph of their own.
 """
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,14 +26,19 @@ SPELLINGS = [
     ("organisation", "organization"),
     ("per cent", "percent"),
     ("creative commons", "cc"),
+    ("https ", "http "),
 ]
 
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\n(©]*(copyright\s*(\(c\)|©|\d{4}|[<\[])|\(c\)\s*\d{4}|©|all rights reserved)[^\n]*$"
+# A copyright statement ends with its line, or where licence text begins on the same line.
+_TERMS = r"\b(?:permission (?:is|to)|redistribution and use|licen[sc]ed under|released under|this (?:work|program|library|software|source)|everyone is permitted)\b"
+_STATEMENT = r"(?:copyright\s*(?:\(c\)|©|\d{4}|[<\[])|\(c\)\s*\d{4}|©|all rights reserved)"
+COPYRIGHT = rf"(?im)^[^\p{{L}}\n(©]*{_STATEMENT}[^\n]*?(?=$|{_TERMS})|(?<=licen[sc]e |\(mit\) ){_STATEMENT}[^\n]*?(?={_TERMS})"
+PARAGRAPH_END = r"\n[^\p{L}\p{N}]*\n"
 
 
 def canonical(text: Column) -> Column:
     """The canonical form of a licence text; null stays null."""
-    words = F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, "")), r"[^\p{L}\p{N}]+", " ")
+    words = F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT, "")), r"[^\p{L}\p{N}]+", " ")
     for spelling, usual in SPELLINGS:
         words = F.replace(words, F.lit(spelling), F.lit(usual))
     return F.trim(words)
@@ -43,27 +46,25 @@ def canonical(text: Column) -> Column:
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """``digest``, ``license`` of every known licence text and notice: a fixed, small table."""
-    notices = [
-        (license_id, template.format(name))
-        for license_id, names in license_texts.NAMES.items()
-        for name, template in product(names, license_texts.NOTICES)
-    ]
-    texts = [*license_texts.TEXTS.items(), *notices]
-    rows = F.array(*(F.struct(F.lit(i).alias("license"), F.lit(t).alias("text")) for i, t in texts))
+    rows = F.array(*(F.struct(F.lit(i).alias("license"), F.lit(t).alias("text")) for i, t in license_texts.known()))
     known = spark.range(1).select(F.inline(rows))
     return known.groupBy(F.md5(canonical(F.col("text"))).alias("digest")).agg(F.min("license").alias("license"))
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    """One row for each known licence found: ``doc_id``, ``line`` (from 1; 0 for the whole text), ``license``.
+    """One row for each known licence found: ``doc_id``, ``line`` (from 1; 0 for the whole text or a paragraph of several lines), ``license``.
 
     Null, empty and unmatched texts give no row; repeated rows of ``docs`` each give
     theirs. A text of one line is looked up once, as a whole.
     """
     lines = F.split("text", "\n")
-    units = F.when(F.size(lines) > 1, F.concat(F.array("text"), lines)).otherwise(F.array("text"))
-    found = docs.select("doc_id", F.posexplode(units).alias("line", "unit")).select(
-        "doc_id", "line", F.md5(canonical(F.col("unit"))).alias("digest")
+    # Without copyright statements around it, a licence that is the whole text is no paragraph besides.
+    stated = F.btrim(F.regexp_replace("text", COPYRIGHT, ""), F.lit(" \t\r\n*#/"))
+    paragraphs = F.split(stated, PARAGRAPH_END)
+    several = F.when(F.size(paragraphs) > 1, F.filter(paragraphs, lambda p: p.contains("\n"))).otherwise(F.array().cast("array<string>"))
+    units = F.when(F.size(lines) > 1, F.concat(F.array("text"), lines, several)).otherwise(F.array("text"))
+    found = docs.select("doc_id", F.size(lines).alias("lines"), F.posexplode(units).alias("line", "unit")).select(
+        "doc_id", F.when(F.col("line") <= F.col("lines"), F.col("line")).otherwise(0).alias("line"), F.md5(canonical(F.col("unit"))).alias("digest")
     )
     return found.join(F.broadcast(known_licenses(docs.sparkSession)), "digest").select("doc_id", "line", "license")
 

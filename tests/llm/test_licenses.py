@@ -1,5 +1,7 @@
 """Licence scan: copies that differ in form match, other texts do not."""
 
+from pathlib import Path
+
 from framecount.llm import license_texts, licenses
 
 
@@ -30,3 +32,29 @@ def test_plan_runs_in_the_jvm(spark, sf001):
 def test_known_digests_are_distinct(spark):
     known = licenses.known_licenses(spark).collect()
     assert {r.license for r in known} >= set(license_texts.TEXTS) | set(license_texts.NAMES)
+
+
+def test_long_texts_headers_and_headings(spark):
+    folder = Path(license_texts.__file__).parent / "license_files"
+    whole = {p.stem: p.read_text(encoding="utf-8") for p in folder.glob("*.txt")}
+    mit = " ".join(license_texts.TEXTS["MIT"].split())
+    gnu = """/* tool.c
+ *
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU Affero General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ *
+ * More text. */"""
+    texts = [(i, 0, t) for i, t in whole.items()] + [
+        ("Apache-2.0", 1, 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not'),
+        ("CC-BY-4.0", 0, "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+        ("MIT", 0, "The MIT License (MIT)\n\nCopyright (c) 2020 X\n\n" + license_texts.TEXTS["MIT"]),
+        ("MIT", 0, "Copyright (c) 2020 X. " + mit),
+        ("MIT", 0, "MIT License Copyright (c) 2020 X, Inc. All rights reserved. " + mit),
+        ("AGPL-3.0", 0, gnu),
+        ("AGPL-3.0", 0, "  GNU AFFERO GENERAL PUBLIC LICENSE\n  Version 3, 19 November 2007\n\nOther text."),
+    ]
+    docs = spark.createDataFrame([(k, t) for k, (_, _, t) in enumerate(texts)], "doc_id long, text string")
+    found = {(r.doc_id, r.line, r.license) for r in licenses.scan(docs).collect()}
+    assert not {(k, line, i) for k, (i, line, _) in enumerate(texts)} - found
