@@ -144,7 +144,10 @@ def grade(docs: DataFrame, model: GradeModel) -> DataFrame:
 
 
 def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Expected quality grade of every document and the probability of at least the top grade."""
+    """Expected quality grade of every document and the probability of the top grade.
+
+    If the labels hold a single grade it is certain for every document; without labels that grade is 0.
+    """
     docs = shared.table(spark, folder, "documents").select("doc_id", "text")
     model = train(docs, shared.table(spark, folder, "labels"))
-    return grade(docs, model).select("doc_id", "expected_grade", F.element_at("p_above", -1).alias("p_top"))
+    return grade(docs, model).select("doc_id", "expected_grade", F.coalesce(F.try_element_at("p_above", F.lit(-1)), F.lit(1.0)).alias("p_top"))

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from framecount.llm import grading, samples, shared
@@ -28,6 +29,14 @@ def test_three_grades_stay_in_order():
     assert latent == sorted(latent)
 
 
+@pytest.mark.parametrize("grades", [[], [1, 1], [None]])
+def test_job_with_one_grade_or_none(spark, tmp_path, grades):
+    spark.createDataFrame([(0, "some words"), (1, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(list(enumerate(grades)), "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = grading.graded_documents(spark, str(tmp_path)).collect()
+    assert [(r.expected_grade, r.p_top) for r in rows] == [(1.0 if 1 in grades else 0.0, 1.0)] * 2
+
+
 def test_odd_inputs(spark):
     docs = spark.createDataFrame([(1, None, 1.0), (None, "", 2.0), (1, None, None)], "doc_id long, text string, expected_grade double")
     for labels in ([], [(1, None)], [(1, 1), (1, 1)], [(None, 0), (1, 1)]):
