@@ -59,6 +59,12 @@ def epoch_millis(ts: Column) -> Column:
     return F.unix_millis(ts)
 
 
+def millis_between(earlier: Column, later: Column) -> Column:
+    """``later - earlier``; a difference beyond a long is held at the greatest or least one."""
+    beyond = F.when(later > earlier, F.lit((1 << 63) - 1)).when(later < earlier, F.lit(-(1 << 63)))
+    return F.coalesce(F.try_subtract(later, earlier), beyond)
+
+
 def strict_wall_to_millis(stamp: Column, tz: str) -> Column:
     """Epoch ms of a ``yyyyMMddHHmmss`` wall time in zone ``tz``; null unless it is a real time.
 

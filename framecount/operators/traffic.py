@@ -170,7 +170,7 @@ def last_seen(counts: DataFrame, cameras: DataFrame, silent_ms: int = times.HOUR
     last = counts.groupBy("camera_id").agg(F.max("ts_ms").alias("last_ts_ms")).checkpoint()
     end_ms = last.agg(F.max("last_ts_ms")).scalar()
     j = cameras.select("camera_id", "enabled").join(last, "camera_id", "left")
-    silent = F.col("last_ts_ms").isNull() | ((end_ms - F.col("last_ts_ms")) > silent_ms)
+    silent = F.col("last_ts_ms").isNull() | (times.millis_between(F.col("last_ts_ms"), end_ms) > silent_ms)
     return j.select("camera_id", "enabled", "last_ts_ms", F.coalesce(silent, F.lit(True)).alias("silent"))
 
 

@@ -59,7 +59,7 @@ def published_frame_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_published(spark: SparkSession, out: str, forest: Forest) -> DataFrame:
     """Count what was published to ``<out>/topic`` since the last call; returns all counts so far."""
-    records = tables.frame_record_stream(spark, f"{out}/topic", max_files_per_trigger=1000, name="part-")
+    records = tables.record_files_stream(spark, f"{out}/topic", max_files_per_trigger=1000)
     table = f"{out}/counts"
     jobs.run_to_end(jobs.start_counts_upsert(records, forest, table, out, trigger=NOW, image_format="jpg"))
     return jobs.upserted_counts(spark, table)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from framecount import session
+
 FRAME_RECORDS = "frame_records"
 CAMERAS = "cameras"
 ARCHIVE_FILES = "archive_files"
@@ -72,35 +74,36 @@ def forest_nodes(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, FOREST_NODES)
 
 
-def frame_record_stream(
-    spark: SparkSession, folder: str, max_files_per_trigger: int = 1, name: str = FRAME_RECORDS
-) -> DataFrame:
+def record_files_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 100) -> DataFrame:
+    """Frame records from the Parquet files that appear in the folder ``path``."""
+    return spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
+
+
+def _table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, max_files: int) -> DataFrame:
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    table = table_path(folder, name)
+    if session.is_folder(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+
+
+def frame_record_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 100) -> DataFrame:
     """The record table read as a file stream with a fixed schema.
 
-    New Parquet files named ``<name>*.parquet`` in ``folder`` are picked up as
-    they appear, at most ``max_files_per_trigger`` per micro-batch. With a
-    Kafka connector installed, ``spark.readStream.format("kafka")`` gives the
-    same columns (see :func:`kafka_record_stream`).
+    If the table is a folder, its part files are the stream; otherwise the files
+    ``frame_records*.parquet`` in ``folder`` are. New files are picked up as they
+    appear, at most ``max_files_per_trigger`` per micro-batch. With a Kafka
+    connector installed, :func:`kafka_record_stream` gives the same columns.
     """
-    return (
-        spark.readStream.schema(RECORD_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .parquet(folder)
-    )
+    return _table_stream(spark, folder, FRAME_RECORDS, RECORD_SCHEMA, max_files_per_trigger)
 
 
-def archive_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+def archive_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 100) -> DataFrame:
     """The stored archive listing read as a file stream, like :func:`frame_record_stream`.
 
     Each Parquet file holds the binary-file rows of one delivery of snapshots.
     """
-    return (
-        spark.readStream.schema(ARCHIVE_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", f"{ARCHIVE_FILES}*.parquet")
-        .parquet(folder)
-    )
+    return _table_stream(spark, folder, ARCHIVE_FILES, ARCHIVE_SCHEMA, max_files_per_trigger)
 
 
 def kafka_record_stream(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:

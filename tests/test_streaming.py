@@ -56,14 +56,14 @@ def test_dedupe_and_sliding_windows(spark, sf001, scratch):
     os.makedirs(src)
     _split_records(sf001, src, 2)
     out = os.path.join(scratch, "dedupe")
-    jobs.run_to_end(jobs.start_dedupe(tables.frame_record_stream(spark, src), out, trigger=jobs.AVAILABLE_NOW))
+    jobs.run_to_end(jobs.start_dedupe(tables.frame_record_stream(spark, src, max_files_per_trigger=1), out, trigger=jobs.AVAILABLE_NOW))
     got = spark.read.parquet(f"{out}/records")
     want = spark.read.parquet(f"{sf001}/frame_records.parquet").dropDuplicates(["topic", "partition", "offset"])
     assert got.count() == want.count() == got.select("topic", "partition", "offset").distinct().count()
 
     forest = load_forest(spark.read.parquet(f"{sf001}/forest_nodes.parquet"))
     sl = os.path.join(scratch, "sliding")
-    jobs.run_to_end(jobs.start_sliding_counts(tables.frame_record_stream(spark, src), forest, sl, trigger=jobs.AVAILABLE_NOW))
+    jobs.run_to_end(jobs.start_sliding_counts(tables.frame_record_stream(spark, src, max_files_per_trigger=1), forest, sl, trigger=jobs.AVAILABLE_NOW))
     windows = jobs.sliding_counts(spark, sl)
     counts = counting.count_vehicles(spark, sf001).filter(F.col("camera_id").isNotNull())
     # Every record falls in exactly two 10-minute windows sliding by 5 minutes.
@@ -109,7 +109,7 @@ def test_event_time_counts_drop_late_records(spark, sf001, scratch):
         os.utime(path, (1_700_000_000 + 60 * f, 1_700_000_000 + 60 * f))  # files arrive in this order
     forest = load_forest(spark.read.parquet(f"{sf001}/forest_nodes.parquet"))
     out = os.path.join(scratch, "out")
-    jobs.run_to_end(jobs.start_event_time_counts(tables.frame_record_stream(spark, src), forest, out, trigger=jobs.AVAILABLE_NOW))
+    jobs.run_to_end(jobs.start_event_time_counts(tables.frame_record_stream(spark, src, max_files_per_trigger=1), forest, out, trigger=jobs.AVAILABLE_NOW))
     got = {(r["camera_id"], int(r["t"].timestamp() * 1000)): r["frames"] for r in spark.read.parquet(f"{out}/counts").collect()}
     assert got[(7, t0)] == 2
     assert got[(7, t0 + minute)] == 1  # the late copy of this capture minute was dropped
@@ -133,7 +133,7 @@ def test_congestion_alerts_match_arrival_order_runs(spark, sf01, scratch):
     forest = load_forest(spark.read.parquet(f"{sf01}/forest_nodes.parquet"))
     threshold = 8
     out = os.path.join(scratch, "alerts")
-    stream = tables.frame_record_stream(spark, src)
+    stream = tables.frame_record_stream(spark, src, max_files_per_trigger=1)
     jobs.run_to_end(jobs.start_congestion_alerts(stream, forest, out, threshold=threshold, trigger=jobs.AVAILABLE_NOW))
     got = {(r["topic"], r["partition"], r["offset"]) for r in spark.read.parquet(f"{out}/alerts").collect()}
 
@@ -183,7 +183,7 @@ def test_equal_keys_in_two_batches_are_two_documents(spark, sf001, scratch):
     _write_batches(src, sf001, [(0, 1, t0), (0, 2, t0), (1, 3, t0), (1, 4, t0 + 60_000)])
     forest = load_forest(spark.read.parquet(f"{sf001}/forest_nodes.parquet"))
     out = os.path.join(scratch, "out")
-    jobs.run_to_end(jobs.start_vehicle_counts(tables.frame_record_stream(spark, src), forest, out, trigger=jobs.AVAILABLE_NOW, preview=lambda df, n: None))
+    jobs.run_to_end(jobs.start_vehicle_counts(tables.frame_record_stream(spark, src, max_files_per_trigger=1), forest, out, trigger=jobs.AVAILABLE_NOW, preview=lambda df, n: None))
     docs = {(r["camera_id"], r["ts_ms"]): r["documents"] for r in jobs.vehicle_count_totals(spark, out).collect()}
     assert docs == {(7, t0): 2, (7, t0 + 60_000): 1}
     per_batch = spark.read.parquet(f"{out}/counts").filter(F.col("ts_ms") == t0)
@@ -198,7 +198,7 @@ def test_stream_quarantine_equals_batch(spark, sf001, scratch):
     _split_records(sf001, src, 3)
     forest = load_forest(spark.read.parquet(f"{sf001}/forest_nodes.parquet"))
     out = os.path.join(scratch, "q")
-    jobs.run_to_end(jobs.start_quarantine(tables.frame_record_stream(spark, src), out, trigger=jobs.AVAILABLE_NOW))
+    jobs.run_to_end(jobs.start_quarantine(tables.frame_record_stream(spark, src, max_files_per_trigger=1), out, trigger=jobs.AVAILABLE_NOW))
     got = sorted((r["offset"], r["partition"], r["reason"]) for r in spark.read.parquet(f"{out}/quarantine").collect())
     batch = frames.quarantined(frames.score_records(spark.read.parquet(f"{sf001}/frame_records.parquet"), forest))
     assert got == sorted((r["offset"], r["partition"], r["reason"]) for r in batch.collect())
@@ -214,7 +214,7 @@ def test_stale_camera_alerts(spark, sf001, scratch):
     plan += [(1, 4 + i, t0 + (5 + 5 * i) * minute, 8) for i in range(12)]
     _write_batches(src, sf001, plan)
     out = os.path.join(scratch, "stale")
-    jobs.run_to_end(jobs.start_stale_cameras(tables.frame_record_stream(spark, src), out, trigger=jobs.AVAILABLE_NOW))
+    jobs.run_to_end(jobs.start_stale_cameras(tables.frame_record_stream(spark, src, max_files_per_trigger=1), out, trigger=jobs.AVAILABLE_NOW))
     alerts = {(r["camera_id"], r["kind"], r["last_ts_ms"]) for r in spark.read.parquet(f"{out}/alerts").collect()}
     assert (7, "gap", t0) in alerts
     assert (7, "silent", t0 + 25 * minute) in alerts
@@ -229,7 +229,7 @@ def test_sliding_windows_match_records(spark, sf001, scratch):
     _split_records(sf001, src, 2)
     forest = load_forest(spark.read.parquet(f"{sf001}/forest_nodes.parquet"))
     out = os.path.join(scratch, "sliding")
-    jobs.run_to_end(jobs.start_sliding_counts(tables.frame_record_stream(spark, src), forest, out, trigger=jobs.AVAILABLE_NOW))
+    jobs.run_to_end(jobs.start_sliding_counts(tables.frame_record_stream(spark, src, max_files_per_trigger=1), forest, out, trigger=jobs.AVAILABLE_NOW))
     got = {
         (r["camera_id"], int(r["window_start"].timestamp() * 1000)): (r["frames"], r["count_sum"])
         for r in jobs.sliding_counts(spark, out).collect()
