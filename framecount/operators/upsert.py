@@ -1,10 +1,7 @@
-"""A counts table that accepts keyed merges, stored as one Parquet folder per update.
+"""The counts table: keyed merges of frames and counts, applied once each.
 
-An update is appended as rows ``(camera_id, ts_ms, frames, count)`` under its own id; the
-table's value for a key is the sum over all updates. A merge therefore writes its own
-rows only, never the history, and a replayed update finds its folder complete and
-changes nothing. One that was interrupted is not read until a replay has rewritten it:
-a folder counts once Spark has marked its write as successful.
+A key's value is the sum over all updates (see :mod:`framecount.operators.updates`), so a
+merge writes its own rows only, never the history, and a replayed one changes nothing.
 """
 
 from __future__ import annotations
@@ -12,41 +9,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framecount import session
+from framecount.operators.updates import UpdateTable
 
 KEYS = ["camera_id", "ts_ms"]
 BASE = "base"
-ROWS = "camera_id long, ts_ms long, frames long, count long"
+SUMS = ["frames", "count", "updates"]
+ROWS = "camera_id long, ts_ms long, frames long, count long, updates long"
 
 
-def _folder(path: str, update_id: str) -> str:
-    return f"{path.rstrip('/')}/update_id={update_id}"
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*KEYS).agg(*(F.sum(c).alias(c) for c in SUMS))
+
+
+def counts_table(spark: SparkSession, path: str) -> UpdateTable:
+    """The counts table at ``path``; ``updates`` is the number of updates behind a row, the initial table not counted."""
+    return UpdateTable(spark, path, ROWS, _summed)
 
 
 def create_table(counts: DataFrame, path: str) -> None:
-    """Write the initial table from count rows ``(camera_id, ts_ms, frames, count)``."""
-    counts.select(*KEYS, *(F.col(c).cast("long").alias(c) for c in ("frames", "count"))).write.mode("overwrite").parquet(_folder(path, BASE))
+    """Write the initial table from count rows ``(camera_id, ts_ms, frames, count)``; one that exists stays."""
+    counts_table(counts.sparkSession, path).apply(counts.withColumn("updates", F.lit(0)), BASE)
 
 
 def ensure_table(spark: SparkSession, path: str) -> None:
     """Create an empty table at ``path`` unless one exists."""
-    if not session.path_exists(spark, f"{_folder(path, BASE)}/_SUCCESS"):
-        create_table(spark.createDataFrame([], ROWS), path)
+    create_table(spark.createDataFrame([], ROWS), path)
 
 
 def merge_counts(spark: SparkSession, path: str, update: DataFrame, update_id: str) -> bool:
     """Add ``update``'s frames and count to the rows with the same key; returns False if already applied."""
-    folder = _folder(path, update_id)
-    if session.path_exists(spark, f"{folder}/_SUCCESS"):
-        return False
-    update.select(*KEYS, *(F.col(c).cast("long").alias(c) for c in ("frames", "count"))).write.mode("overwrite").parquet(folder)
-    return True
+    return counts_table(spark, path).apply(update.withColumn("updates", F.lit(1)), update_id)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """One row per key: summed ``frames`` and ``count``, and whether an update touched it."""
-    complete = session.matching_folders(spark, f"{path.rstrip('/')}/update_id=*/_SUCCESS")
-    rows = spark.read.schema(f"{ROWS}, update_id string").option("basePath", path).parquet(*complete)
-    return rows.groupBy(*KEYS).agg(
-        F.sum("frames").alias("frames"), F.sum("count").alias("count"), F.max(F.col("update_id") != BASE).alias("updated")
-    )
+    return counts_table(spark, path).read().withColumn("updated", F.col("updates") > 0).drop("updates")

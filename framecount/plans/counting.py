@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from framecount import session
 from framecount.functions.images import DEFAULT_GEOMETRY, Geometry
+from framecount.functions.times import to_timestamp
 from framecount.operators import frames
 from framecount.operators.forest import DEFAULT_MODEL, Forest, load_forest
 from framecount.sources import tables
@@ -157,3 +158,30 @@ def upsert_frame_counts(spark: SparkSession, folder: str, cutoff_ms: int = 17118
     upsert.merge_counts(spark, table, late, "late-deliveries")
     upsert.merge_counts(spark, table, late, "late-deliveries")
     return upsert.read_table(spark, table)
+
+
+def compact_counts_table(spark: SparkSession, folder: str) -> DataFrame:
+    """A counts table fed minute by minute of broker time, its updates folded into one snapshot.
+
+    The first half of the minutes is applied and folded; then all are applied, which skips
+    those known already, and folded again. ``updates`` is the number of minutes that touched a row.
+    """
+    from framecount.operators import upsert
+
+    out = session.run_dir(spark, "compact_counts_table")
+    minute = F.floor(F.unix_millis("timestamp") / 60_000).cast("string").alias("update_id")
+    scored = scored_records(spark, folder).select(*frames.POSITION, "camera_id", "ts_ms", "reason", "count", minute)
+    valid = frames.unique_records(scored, ("camera_id", "ts_ms")).filter("reason is null")
+    per_minute = valid.groupBy("camera_id", "ts_ms", "update_id").agg(
+        F.count(F.lit(1)).alias("frames"), F.sum("count").alias("count"), F.lit(1).alias("updates")
+    )
+    per_minute.write.parquet(f"{out}/updates")
+    updates = spark.read.parquet(f"{out}/updates")
+    table = upsert.counts_table(spark, f"{out}/counts")
+    middle = updates.agg(F.percentile_approx(F.col("update_id").cast("long"), 0.5)).first()[0] or 0
+    table.apply_each(updates.filter(F.col("update_id").cast("long") <= middle), "first")
+    table.compact()
+    table.apply_each(updates, "all")
+    table.compact()
+    rows = table.read().withColumn("t", to_timestamp(F.col("ts_ms")))
+    return rows.select(*COUNT_COLUMNS, "updates")

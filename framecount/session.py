@@ -103,6 +103,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(p) and files.getFileStatus(p).isDirectory()
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote in this run."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The folders of the files that match a glob pattern, listed through the cluster's Hadoop file system."""
     jvm = spark.sparkContext._jvm

@@ -28,11 +28,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from framecount.functions import times
 from framecount.operators import archive, frames, upsert
 from framecount.operators.forest import Forest
+from framecount.operators.updates import UpdateTable
 from framecount.sinks import index, topic
 from framecount.sources import tables
 
 POSITION = frames.POSITION
 DEFAULT_TRIGGER = "60 seconds"
+COMPACT_EVERY = 500  # batches after which a table's updates are folded into a snapshot
 AVAILABLE_NOW = "available_now"
 
 
@@ -62,6 +64,13 @@ def _batch_dir(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
+def _merge(table: UpdateTable, update: DataFrame, batch_id: int) -> None:
+    """Apply a batch's update once, and keep the table quick to read."""
+    table.apply(update, f"batch-{batch_id}")
+    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+        table.compact()
+
+
 # -- the counting job: per-batch counts, preview and index ----------------------
 
 
@@ -148,15 +157,14 @@ def start_counts_upsert(
     image_format: str = "png",
 ) -> StreamingQuery:
     """Merge each batch's counts into the counts table at ``table``, once per batch id."""
-    spark = records.sparkSession
     scored = _unique(frames.score_records(records, forest, image_format=image_format))
-    upsert.ensure_table(spark, table)
+    upsert.ensure_table(records.sparkSession, table)
+    merged = upsert.counts_table(records.sparkSession, table)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         frames.quarantined(batch).write.mode("overwrite").parquet(_batch_dir(f"{out_dir}/quarantine", batch_id))
-        counts = frames.count_per_frame(batch).drop("t")
-        upsert.merge_counts(spark, table, counts, f"batch-{batch_id}")
+        _merge(merged, frames.count_per_frame(batch).withColumn("updates", F.lit(1)), batch_id)
         batch.unpersist()
 
     return _start(scored.writeStream.foreachBatch(per_batch), trigger, f"{out_dir}/_checkpoint")
@@ -360,9 +368,9 @@ def start_archive_counts(
     any earlier batch, is dropped by a streaming ``dropDuplicates`` on
     ``(name, digest)``. Unreadable files go to ``quarantine/`` per batch.
     """
-    spark = listing.sparkSession
     scored = archive.score_files(listing, forest).dropDuplicates(["name", "digest"])
-    upsert.ensure_table(spark, table)
+    upsert.ensure_table(listing.sparkSession, table)
+    merged = upsert.counts_table(listing.sparkSession, table)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -371,9 +379,9 @@ def start_archive_counts(
         )
         valid = batch.filter(F.col("reason").isNull())
         counts = valid.groupBy("camera_id", "ts_ms").agg(
-            F.count(F.lit(1)).alias("frames"), F.sum("count").cast("long").alias("count")
+            F.count(F.lit(1)).alias("frames"), F.sum("count").cast("long").alias("count"), F.lit(1).alias("updates")
         )
-        upsert.merge_counts(spark, table, counts, f"batch-{batch_id}")
+        _merge(merged, counts, batch_id)
         batch.unpersist()
 
     return _start(scored.writeStream.foreachBatch(per_batch), trigger, f"{out_dir}/_checkpoint")
