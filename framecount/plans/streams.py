@@ -90,18 +90,25 @@ def stream_congestion_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per run of three consecutive frames with at least twelve vehicles."""
     out, forest, records = _setup(spark, folder, "stream_congestion_alerts")
     jobs.run_to_end(jobs.start_congestion_alerts(records, forest, out, trigger=NOW))
-    return spark.read.parquet(f"{out}/alerts")
+    return jobs.congestion_alerts(spark, out)
 
 
 def stream_stale_cameras(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts for cameras that sent no frame for ten minutes of capture time, with registry details."""
     out = session.run_dir(spark, "stream_stale_cameras")
     jobs.run_to_end(jobs.start_stale_cameras(tables.frame_record_stream(spark, folder), out, trigger=NOW))
-    alerts = spark.read.parquet(f"{out}/alerts")
+    alerts = jobs.silence_alerts(spark, out)
     cams = tables.cameras(spark, folder).select("camera_id", "site_name", "road", "enabled")
     return alerts.join(cams, "camera_id", "left")
 
 
+def stream_camera_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each camera's uptime: sessions of countable frames at most half an hour apart."""
+    out = session.run_dir(spark, "stream_camera_sessions")
+    jobs.run_to_end(jobs.start_camera_sessions(tables.frame_record_stream(spark, folder), out, trigger=NOW))
+    return jobs.sessions_table(spark, f"{out}/sessions", 30 * 60_000).read()
+
+
 def stream_archive_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Archived snapshots counted as their listing grows, re-uploads once; counts merged by key."""
     out = session.run_dir(spark, "stream_archive_counts")

@@ -19,18 +19,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from framecount.functions import times
-from framecount.operators import archive, frames, upsert
+from framecount.operators import archive, frames, runs, sessions, upsert
 from framecount.operators.forest import Forest
 from framecount.operators.updates import UpdateTable
 from framecount.sinks import index, topic
 from framecount.sources import tables
+from framecount.streaming.feed import ResultFeed
 
 POSITION = frames.POSITION
 DEFAULT_TRIGGER = "60 seconds"
@@ -235,28 +234,7 @@ def sliding_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest.select("camera_id", "window_start", "v.window_end", "v.frames", "v.count_sum")
 
 
-# -- per-camera state: congestion runs and stale feeds ---------------------------
-
-ALERT_SCHEMA = "camera_id long, ts_ms long, topic string, partition int, offset long"
-
-
-def _congestion_state(threshold: int, run_length: int):
-    def step(key, batches, state: GroupState):
-        run = state.get[0] if state.exists else 0
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["broker_ms", "partition", "offset"], kind="mergesort")
-        out = []
-        for r in rows.itertuples(index=False):
-            if r.count >= threshold:
-                run += 1
-                if run == run_length:
-                    out.append((r.camera_id, r.ts_ms, r.topic, r.partition, r.offset))
-            else:
-                run = 0
-        state.update((run,))
-        yield pd.DataFrame(out, columns=["camera_id", "ts_ms", "topic", "partition", "offset"])
-
-    return step
+# -- results that late records may change: congestion, silence, uptime -------------
 
 
 def start_congestion_alerts(
@@ -269,80 +247,96 @@ def start_congestion_alerts(
 ) -> StreamingQuery:
     """Alert once per run of ``run_length`` consecutive frames of a camera with ``count >= threshold``.
 
-    The run length per camera is kept in state (one integer), so runs continue
-    across micro-batches and restarts; records are taken in arrival order
-    (broker time, partition, offset).
+    Frames count in arrival order (broker time, partition, offset), whatever batch brings
+    them. Each batch adds its small scored rows to the days they belong to and sums up these
+    days anew; an alert that a late record undoes is withdrawn (see :func:`congestion_alerts`).
+    Repeated deliveries are removed where a day is read, so no state grows with the topic.
     """
-    scored = _unique(frames.score_records(records, forest))
-    valid = scored.filter(F.col("reason").isNull() & F.col("camera_id").isNotNull()).select(
-        "camera_id", "ts_ms", *POSITION, times.epoch_millis(F.col("timestamp")).alias("broker_ms"), "count"
-    )
-    alerts = valid.groupBy("camera_id").applyInPandasWithState(
-        _congestion_state(threshold, run_length),
-        ALERT_SCHEMA,
-        "run int",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    writer = alerts.writeStream.outputMode("append").format("parquet").option("path", f"{out_dir}/alerts")
-    return _start(writer, trigger, f"{out_dir}/_checkpoint")
+    spark = records.sparkSession
+    scored = frames.score_records(records, forest).filter(F.col("reason").isNull() & F.col("camera_id").isNotNull())
+    day = F.floor(times.epoch_millis(F.col("timestamp")) / times.DAY_MS)
+    rows = scored.select("camera_id", day.alias("day"), "timestamp", *POSITION, "ts_ms", "count")
+    days = UpdateTable(spark, f"{out_dir}/days", runs.DAYS, runs.latest_days)
+    alerts = _congestion_feed(spark, out_dir)
 
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        path = f"{out_dir}/frames"
+        batch.write.mode("append").partitionBy("day").parquet(path)
+        touched = batch.select("camera_id", "day").distinct().persist()
+        names = [r["day"] for r in touched.select("day").distinct().collect()]
+        if names:
+            kept = spark.read.schema(runs.FRAMES).option("basePath", path).parquet(*(_day_folder(path, d) for d in names))
+            whole = kept.join(touched, kept["day"].eqNullSafe(touched["day"]) & (kept["camera_id"] == touched["camera_id"]), "left_semi")
+            summed = runs.day_runs(whole.dropDuplicates(POSITION), threshold, run_length)
+            _merge(days, summed.withColumn("version", F.lit(batch_id)), batch_id)
+            alerts.publish(runs.run_alerts(days.read(), run_length), batch_id)
+        touched.unpersist()
 
-STALE_SCHEMA = "camera_id long, last_ts_ms long, next_ts_ms long, silent_ms long, kind string"
+    return _start(rows.writeStream.foreachBatch(per_batch), trigger, f"{out_dir}/_checkpoint")
 
 
-def _stale_state(silence_ms: int):
-    def step(key, batches, state: GroupState):
-        camera_id = key[0]
-        if state.hasTimedOut:
-            last = state.get[0]
-            state.remove()
-            yield pd.DataFrame(
-                [(camera_id, last, None, None, "silent")],
-                columns=["camera_id", "last_ts_ms", "next_ts_ms", "silent_ms", "kind"],
-            )
-            return
-        last = state.get[0] if state.exists else None
-        times_ms = pd.concat(list(batches), ignore_index=True)["ts_ms"].sort_values().tolist()
-        out = []
-        for t in times_ms:
-            if last is not None and t - last > silence_ms:
-                out.append((camera_id, last, t, t - last, "gap"))
-            last = t if last is None else max(last, t)
-        state.update((last,))
-        state.setTimeoutTimestamp(last + silence_ms)
-        yield pd.DataFrame(out, columns=["camera_id", "last_ts_ms", "next_ts_ms", "silent_ms", "kind"])
+def _day_folder(path: str, day: int | None) -> str:
+    return f"{path}/day={'__HIVE_DEFAULT_PARTITION__' if day is None else day}"
 
-    return step
+
+def _congestion_feed(spark: SparkSession, out_dir: str) -> ResultFeed:
+    return ResultFeed(spark, f"{out_dir}/alerts", runs.ALERTS)
+
+
+def congestion_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The alerts that stand."""
+    return _congestion_feed(spark, out_dir).standing()
+
+
+def sessions_table(spark: SparkSession, path: str, gap_ms: int) -> UpdateTable:
+    """A table of sessions that joins what batches add; see :mod:`framecount.operators.sessions`."""
+    return UpdateTable(spark, path, sessions.ROWS, lambda rows: sessions.join_sessions(rows, gap_ms))
+
+
+def start_camera_sessions(
+    records: DataFrame, out_dir: str, gap_minutes: int = 30, trigger: str = DEFAULT_TRIGGER
+) -> StreamingQuery:
+    """Keep each camera's uptime sessions under ``sessions/`` current, however late frames arrive."""
+    gap_ms = gap_minutes * times.MINUTE_MS
+    table = sessions_table(records.sparkSession, f"{out_dir}/sessions", gap_ms)
+    checked = frames.frame_features(records).filter(F.col("reason").isNull() & F.col("camera_id").isNotNull())
+    valid = _unique(checked.select(*POSITION, "camera_id", "ts_ms"))
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        _merge(table, sessions.of_frames(batch, gap_ms), batch_id)
+
+    return _start(valid.writeStream.foreachBatch(per_batch), trigger, f"{out_dir}/_checkpoint")
+
+
+SILENCE = "camera_id long, last_ts_ms long, next_ts_ms long, silent_ms long, kind string"
 
 
 def start_stale_cameras(
-    records: DataFrame,
-    out_dir: str,
-    silence_minutes: int = 10,
-    delay: str = "5 minutes",
-    trigger: str = DEFAULT_TRIGGER,
+    records: DataFrame, out_dir: str, silence_minutes: int = 10, trigger: str = DEFAULT_TRIGGER
 ) -> StreamingQuery:
     """Alert when a camera sends no frame for ``silence_minutes`` of capture time.
 
-    Per camera the state is its latest capture time. A frame arriving after a
-    longer silence raises a ``gap`` alert; a camera that stays silent raises a
-    ``silent`` alert when the event-time watermark passes its last frame plus
-    the silence.
+    A camera that stays behind the others raises a ``silent`` alert. Its next frame
+    replaces that by a ``gap`` with both ends, and frames that arrive late may shorten,
+    split or withdraw a gap (see :func:`silence_alerts`).
     """
-    keyed = _unique(records).filter(F.col("camera_id").isNotNull() & (F.octet_length("key") == 8))
-    rows = frames.parse_records(keyed).select("camera_id", "ts_ms").withColumn(
-        "t", times.to_timestamp(F.col("ts_ms"))
-    )
-    alerts = rows.withWatermark("t", delay).groupBy("camera_id").applyInPandasWithState(
-        _stale_state(silence_minutes * times.MINUTE_MS),
-        STALE_SCHEMA,
-        "last_ts_ms long",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    writer = alerts.writeStream.outputMode("append").format("parquet").option("path", f"{out_dir}/alerts")
-    return _start(writer, trigger, f"{out_dir}/_checkpoint")
+    gap_ms = silence_minutes * times.MINUTE_MS
+    spark = records.sparkSession
+    table = sessions_table(spark, f"{out_dir}/sessions", gap_ms)
+    alerts = ResultFeed(spark, f"{out_dir}/alerts", SILENCE)
+    keyed = records.filter(F.col("camera_id").isNotNull() & (F.octet_length("key") == 8))
+    rows = frames.parse_records(keyed).select("camera_id", "ts_ms")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        _merge(table, sessions.of_frames(batch, gap_ms), batch_id)
+        alerts.publish(sessions.silences(table.read(), gap_ms), batch_id)
+
+    return _start(rows.writeStream.foreachBatch(per_batch), trigger, f"{out_dir}/_checkpoint")
+
+
+def silence_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The silences that stand."""
+    return ResultFeed(spark, f"{out_dir}/alerts", SILENCE).standing()
 
 
 # -- archive folder as a file stream ---------------------------------------------
