@@ -16,6 +16,7 @@ from framecount.functions.keys import millis_to_key
 from framecount.operators import archive, feeds, frames
 from framecount.operators.forest import DEFAULT_MODEL, load_forest
 from framecount.plans.counting import vehicle_counts
+from framecount.sinks import store
 from framecount.sinks import topic as topic_sink
 from framecount.sources import tables
 
@@ -188,3 +189,11 @@ def live_camera_ingest(spark: SparkSession, folder: str, timeout_s: float = 10.0
 def archive_backfill_counts_from_folder(spark: SparkSession, root: str, nodes: DataFrame) -> DataFrame:
     """Backfill counts for a snapshot folder, listed (recursively) as binary files."""
     return archive_backfill_counts_from(spark, archive.read_archive(spark, root), nodes)
+
+
+def build_frame_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The images of topic and archive gathered by capture day, each once; see :mod:`framecount.sinks.store`."""
+    frame_store = store.FrameStore(spark, f"{session.run_dir(spark, 'build_frame_store')}/store")
+    frame_store.insert(store.record_images(tables.frame_records(spark, folder)))
+    frame_store.insert(store.file_images(tables.archive_files(spark, folder)))
+    return frame_store.contents()
