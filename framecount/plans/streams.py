@@ -17,6 +17,7 @@ from framecount.operators.forest import Forest, load_forest
 from framecount.plans import archive
 from framecount.sources import tables
 from framecount.streaming import jobs
+from framecount.streaming.archive_watch import ArchiveWatch
 
 NOW = jobs.AVAILABLE_NOW
 
@@ -109,6 +110,14 @@ def stream_camera_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.sessions_table(spark, f"{out}/sessions", 30 * 60_000).read()
 
 
+def stream_missing_from_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Archived snapshots that never reached the topic, found while both are read as streams."""
+    watch = ArchiveWatch(spark, session.run_dir(spark, "stream_missing_from_topic"))
+    jobs.run_to_end(watch.start(tables.archive_file_stream(spark, folder), tables.frame_record_stream(spark, folder), trigger=NOW))
+    watch.close()
+    return watch.missing()
+
+
 def stream_archive_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Archived snapshots counted as their listing grows, re-uploads once; counts merged by key."""
     out = session.run_dir(spark, "stream_archive_counts")

@@ -1,4 +1,4 @@
-"""A result that changes while streams run, published as what enters and what leaves it."""
+"""What streaming jobs keep between batches: small rows by day, and results that may change."""
 
 from __future__ import annotations
 
@@ -7,9 +7,32 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framecount import session
 from framecount.operators.updates import UpdateTable
 
 
+@dataclass
+class DayRows:
+    """Small rows with a ``day`` column, of which a batch reads only the days it touches.
+
+    A batch that is run again appends its rows again, so readers remove repeats.
+    """
+
+    spark: SparkSession
+    path: str
+    rows: str
+
+    def append(self, rows: DataFrame) -> None:
+        rows.write.mode("append").partitionBy("day").parquet(self.path)
+
+    def read(self, days: list[int | None]) -> DataFrame:
+        folders = [f"{self.path}/day={'__HIVE_DEFAULT_PARTITION__' if d is None else d}" for d in days]
+        folders = [f for f in folders if session.path_exists(self.spark, f)]
+        if not folders:
+            return self.spark.createDataFrame([], self.rows)
+        return self.spark.read.schema(self.rows).option("basePath", self.path).parquet(*folders)
+
+
 @dataclass
 class ResultFeed:
     """Rows with the columns ``rows`` under ``path``: ``raised`` when they appear, and once more, not raised, if withdrawn."""

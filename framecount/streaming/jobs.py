@@ -29,7 +29,7 @@ from framecount.operators.forest import Forest
 from framecount.operators.updates import UpdateTable
 from framecount.sinks import index, topic
 from framecount.sources import tables
-from framecount.streaming.feed import ResultFeed
+from framecount.streaming.feed import DayRows, ResultFeed
 
 POSITION = frames.POSITION
 DEFAULT_TRIGGER = "60 seconds"
@@ -37,7 +37,7 @@ COMPACT_EVERY = 500  # batches after which a table's updates are folded into a s
 AVAILABLE_NOW = "available_now"
 
 
-def _start(writer, trigger: str, checkpoint: str) -> StreamingQuery:
+def start_query(writer, trigger: str, checkpoint: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if trigger == AVAILABLE_NOW:
         writer = writer.trigger(availableNow=True)
@@ -63,7 +63,7 @@ def _batch_dir(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
-def _merge(table: UpdateTable, update: DataFrame, batch_id: int) -> None:
+def merge_update(table: UpdateTable, update: DataFrame, batch_id: int) -> None:
     """Apply a batch's update once, and keep the table quick to read."""
     table.apply(update, f"batch-{batch_id}")
     if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
@@ -104,7 +104,7 @@ def start_vehicle_counts(
         counts.unpersist()
         batch.unpersist()
 
-    return _start(scored.writeStream.foreachBatch(per_batch), trigger, f"{out_dir}/_checkpoint")
+    return start_query(scored.writeStream.foreachBatch(per_batch), trigger, f"{out_dir}/_checkpoint")
 
 
 def vehicle_count_totals(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -141,7 +141,7 @@ def start_event_time_counts(
         F.count(F.lit(1)).alias("frames"), F.sum("count").cast("long").alias("count")
     )
     writer = counts.writeStream.outputMode("append").format("parquet").option("path", f"{out_dir}/counts")
-    return _start(writer, trigger, f"{out_dir}/_checkpoint")
+    return start_query(writer, trigger, f"{out_dir}/_checkpoint")
 
 
 # -- keyed merge of each batch into a counts table -----------------------------
@@ -163,10 +163,10 @@ def start_counts_upsert(
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         frames.quarantined(batch).write.mode("overwrite").parquet(_batch_dir(f"{out_dir}/quarantine", batch_id))
-        _merge(merged, frames.count_per_frame(batch).withColumn("updates", F.lit(1)), batch_id)
+        merge_update(merged, frames.count_per_frame(batch).withColumn("updates", F.lit(1)), batch_id)
         batch.unpersist()
 
-    return _start(scored.writeStream.foreachBatch(per_batch), trigger, f"{out_dir}/_checkpoint")
+    return start_query(scored.writeStream.foreachBatch(per_batch), trigger, f"{out_dir}/_checkpoint")
 
 
 def upserted_counts(spark: SparkSession, table: str) -> DataFrame:
@@ -180,7 +180,7 @@ def upserted_counts(spark: SparkSession, table: str) -> DataFrame:
 def start_dedupe(records: DataFrame, out_dir: str, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
     """Append each topic position once to ``records/``; repeats, even after a restart, are dropped."""
     writer = _unique(records).writeStream.format("parquet").option("path", f"{out_dir}/records")
-    return _start(writer, trigger, f"{out_dir}/_checkpoint")
+    return start_query(writer, trigger, f"{out_dir}/_checkpoint")
 
 
 def start_quarantine(records: DataFrame, out_dir: str, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
@@ -188,7 +188,7 @@ def start_quarantine(records: DataFrame, out_dir: str, trigger: str = DEFAULT_TR
     checked = frames.frame_features(records, keep=("key", "value"))
     bad = _unique(checked.filter(F.col("reason").isNotNull())).select(*POSITION, "camera_id", "reason", "key", "value")
     writer = bad.writeStream.format("parquet").option("path", f"{out_dir}/quarantine")
-    return _start(writer, trigger, f"{out_dir}/_checkpoint")
+    return start_query(writer, trigger, f"{out_dir}/_checkpoint")
 
 
 # -- sliding windows for the dashboard ------------------------------------------
@@ -222,7 +222,7 @@ def start_sliding_counts(
         ).write.mode("overwrite").parquet(_batch_dir(f"{out_dir}/updates", batch_id))
 
     writer = counts.writeStream.outputMode("update").foreachBatch(per_batch)
-    return _start(writer, trigger, f"{out_dir}/_checkpoint")
+    return start_query(writer, trigger, f"{out_dir}/_checkpoint")
 
 
 def sliding_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -256,27 +256,23 @@ def start_congestion_alerts(
     scored = frames.score_records(records, forest).filter(F.col("reason").isNull() & F.col("camera_id").isNotNull())
     day = F.floor(times.epoch_millis(F.col("timestamp")) / times.DAY_MS)
     rows = scored.select("camera_id", day.alias("day"), "timestamp", *POSITION, "ts_ms", "count")
+    kept = DayRows(spark, f"{out_dir}/frames", runs.FRAMES)
     days = UpdateTable(spark, f"{out_dir}/days", runs.DAYS, runs.latest_days)
     alerts = _congestion_feed(spark, out_dir)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        path = f"{out_dir}/frames"
-        batch.write.mode("append").partitionBy("day").parquet(path)
+        kept.append(batch)
         touched = batch.select("camera_id", "day").distinct().persist()
         names = [r["day"] for r in touched.select("day").distinct().collect()]
         if names:
-            kept = spark.read.schema(runs.FRAMES).option("basePath", path).parquet(*(_day_folder(path, d) for d in names))
-            whole = kept.join(touched, kept["day"].eqNullSafe(touched["day"]) & (kept["camera_id"] == touched["camera_id"]), "left_semi")
+            rows = kept.read(names)
+            whole = rows.join(touched, rows["day"].eqNullSafe(touched["day"]) & (rows["camera_id"] == touched["camera_id"]), "left_semi")
             summed = runs.day_runs(whole.dropDuplicates(POSITION), threshold, run_length)
-            _merge(days, summed.withColumn("version", F.lit(batch_id)), batch_id)
+            merge_update(days, summed.withColumn("version", F.lit(batch_id)), batch_id)
             alerts.publish(runs.run_alerts(days.read(), run_length), batch_id)
         touched.unpersist()
 
-    return _start(rows.writeStream.foreachBatch(per_batch), trigger, f"{out_dir}/_checkpoint")
-
-
-def _day_folder(path: str, day: int | None) -> str:
-    return f"{path}/day={'__HIVE_DEFAULT_PARTITION__' if day is None else day}"
+    return start_query(rows.writeStream.foreachBatch(per_batch), trigger, f"{out_dir}/_checkpoint")
 
 
 def _congestion_feed(spark: SparkSession, out_dir: str) -> ResultFeed:
@@ -303,9 +299,9 @@ def start_camera_sessions(
     valid = _unique(checked.select(*POSITION, "camera_id", "ts_ms"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        _merge(table, sessions.of_frames(batch, gap_ms), batch_id)
+        merge_update(table, sessions.of_frames(batch, gap_ms), batch_id)
 
-    return _start(valid.writeStream.foreachBatch(per_batch), trigger, f"{out_dir}/_checkpoint")
+    return start_query(valid.writeStream.foreachBatch(per_batch), trigger, f"{out_dir}/_checkpoint")
 
 
 SILENCE = "camera_id long, last_ts_ms long, next_ts_ms long, silent_ms long, kind string"
@@ -328,10 +324,10 @@ def start_stale_cameras(
     rows = frames.parse_records(keyed).select("camera_id", "ts_ms")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        _merge(table, sessions.of_frames(batch, gap_ms), batch_id)
+        merge_update(table, sessions.of_frames(batch, gap_ms), batch_id)
         alerts.publish(sessions.silences(table.read(), gap_ms), batch_id)
 
-    return _start(rows.writeStream.foreachBatch(per_batch), trigger, f"{out_dir}/_checkpoint")
+    return start_query(rows.writeStream.foreachBatch(per_batch), trigger, f"{out_dir}/_checkpoint")
 
 
 def silence_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -375,7 +371,7 @@ def start_archive_counts(
         counts = valid.groupBy("camera_id", "ts_ms").agg(
             F.count(F.lit(1)).alias("frames"), F.sum("count").cast("long").alias("count"), F.lit(1).alias("updates")
         )
-        _merge(merged, counts, batch_id)
+        merge_update(merged, counts, batch_id)
         batch.unpersist()
 
-    return _start(scored.writeStream.foreachBatch(per_batch), trigger, f"{out_dir}/_checkpoint")
+    return start_query(scored.writeStream.foreachBatch(per_batch), trigger, f"{out_dir}/_checkpoint")
