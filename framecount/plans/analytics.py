@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from framecount import session
 from framecount.functions import times
-from framecount.operators import frames, traffic
+from framecount.operators import count_summaries, frames, traffic
 from framecount.operators.forest import load_forest
 from framecount.plans.counting import count_vehicles, scored_records
 from framecount.sources import tables
@@ -113,3 +113,10 @@ def sampled_frame_audit(spark: SparkSession, folder: str, fraction: float = 0.01
 def camera_uptime_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each local day's minutes in which a camera delivered a countable frame."""
     return traffic.daily_uptime(count_vehicles(spark, folder), tables.cameras(spark, folder))
+
+
+def count_quantile_rollup(spark: SparkSession, folder: str, hours: int = 24) -> DataFrame:
+    """Median, p90 and p99 of the counts per camera and bucket, answered from stored hourly summaries."""
+    path = f"{session.run_dir(spark, 'count_quantile_rollup')}/hours"
+    count_summaries.store(count_summaries.summarise(count_vehicles(spark, folder)), path)
+    return count_summaries.bucket_quantiles(count_summaries.stored(spark, path), hours, {"p50": 0.5, "p90": 0.9, "p99": 0.99})
