@@ -3,8 +3,9 @@
 Each round links every node's neighbours to the smallest node around it, first those
 above the node, then those below, until every node hangs on the smallest of its
 component. The number of rounds grows with the logarithm of the component's size, and a
-round's links are never more than those before it. Every round is stored, so a lost
-executor costs one round at most.
+round's links are never more than those before it. Every step is stored, so a lost
+executor costs one step at most, and both sides of a join are plain tables, which lets
+Spark split a node with very many links over several tasks.
 """
 
 from __future__ import annotations
@@ -25,10 +26,10 @@ def components(links: DataFrame) -> DataFrame:
     before = None
     while True:
         both = now.unionByName(now.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        least = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least"))
+        least = shared.stored(both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least")), "components")
         above = both.join(least, "node").filter(F.col("root") > F.col("node"))
-        above = above.select(F.col("root").alias("node"), F.col("least").alias("root")).distinct()
-        below = above.join(above.groupBy("node").agg(F.min("root").alias("least")), "node")
+        above = shared.stored(above.select(F.col("root").alias("node"), F.col("least").alias("root")).distinct(), "components")
+        below = above.join(shared.stored(above.groupBy("node").agg(F.min("root").alias("least")), "components"), "node")
         moved = below.select("node", F.col("least").alias("root")).unionByName(
             below.select(F.col("root").alias("node"), F.col("least").alias("root"))
         )

@@ -3,10 +3,12 @@
 Every text gets a MinHash signature of its set of word n-grams, cut into bands of a few
 rows. Texts that share a band are candidates; how many bands and rows there are follows
 from the recall wanted at the similarity threshold. The shuffle on band hashes carries no
-text, only the names of texts. Candidates that hang together are then compared on their
-full n-gram sets, in blocks, so that a large group of near copies is spread over tasks
-and yields counts and one link to a common root for each text instead of all its pairs.
-Equal texts are joined once.
+text, only the names of texts. Many candidates are far below the threshold, as on pages
+made from one template; a byte of each minimum tells them apart before any text is moved,
+so that they do not chain whole groups together. Candidates that still hang together are
+compared on their full n-gram sets, in blocks, so that a large group of near copies is
+spread over tasks and yields counts and one link to a common root for each text instead
+of all its pairs. Equal texts are joined once.
 """
 
 from __future__ import annotations
@@ -59,8 +61,8 @@ def ngram_hashes(texts: list[bytes], n: int) -> list[np.ndarray]:
     return found
 
 
-def signatures(grams: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
-    """One hash for each text and band; texts that share it agree in all the band's minima."""
+def signatures(grams: list[np.ndarray], bands: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, one hash for each band, shared by texts that agree in all its minima, and a byte of each minimum."""
     seeds = _mixed(np.arange(1, bands * rows + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     flat = np.concatenate(grams)
     starts = np.concatenate([[0], np.cumsum([len(g) for g in grams])[:-1]]).astype(int)
@@ -70,7 +72,16 @@ def signatures(grams: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
     joined = np.zeros((bands, len(grams)), dtype=np.uint64) + np.arange(bands, dtype=np.uint64)[:, None]
     for k in range(rows):
         joined = _mixed(joined + minima[k::rows])
-    return joined.T
+    return joined.T, np.ascontiguousarray(minima.T.astype(np.uint8))
+
+
+def _promising(left: np.ndarray, right: np.ndarray, similarity: float) -> np.ndarray:
+    """Where sketches agree as often as those of texts this similar do, less five standard errors."""
+    length = left.shape[1]
+    least = length * similarity - 5 * math.sqrt(length * similarity * (1 - similarity))
+    step = max(1, (1 << 24) // (length * len(right)))
+    parts = [(left[i : i + step, None] == right).sum(2, dtype=np.int16) for i in range(0, len(left), step)]
+    return np.concatenate(parts) >= least
 
 
 def _similar(left: list[np.ndarray], right: list[np.ndarray], similarity: float) -> np.ndarray:
@@ -98,6 +109,20 @@ def text_id(column: str = "text") -> Column:
     return F.unhex(F.md5(shared.whole_text(column)))
 
 
+def _block_pairs(members: DataFrame, *columns: str) -> DataFrame:
+    """Rows of groups of ``n`` members dealt out so that every two blocks ``i <= j`` of a group ``root`` meet once."""
+    members = members.withColumn("blocks", F.ceil(F.col("n") / BLOCK)).withColumn("block", F.pmod(F.xxhash64("text_id"), "blocks"))
+    met = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return met.select("root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "text_id", *columns)
+
+
+def _sides(block: pa.Table) -> tuple[np.ndarray, np.ndarray, bool]:
+    """The rows of the two blocks that meet, and whether they are one block."""
+    same = block["i"][0] == block["j"][0]
+    first = block["block"].to_numpy() == block["i"][0].as_py()
+    return np.flatnonzero(first), np.flatnonzero(first if same else ~first), same
+
+
 def _classes(spark: SparkSession, docs: DataFrame, similarity: float, n: int, recall: float, rows: int) -> tuple[DataFrame, DataFrame]:
     """The signed rows of ``docs``, and its different texts.
 
@@ -115,36 +140,43 @@ def _classes(spark: SparkSession, docs: DataFrame, similarity: float, n: int, re
                 part = batch.slice(start, 64)
                 grams = ngram_hashes(part["text"].to_pylist(), n)
                 some = [i for i, g in enumerate(grams) if len(g)]
-                hashes: list = [None] * len(grams)
+                hashes, sketches = [None] * len(grams), [None] * len(grams)
                 if some:
-                    for i, h in zip(some, signatures([grams[i] for i in some], bands, rows)):
-                        hashes[i] = h.view(np.int64)
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["text_id"], pa.array(hashes, pa.list_(pa.int64()))], ["doc_id", "text_id", "bands"])
+                    for i, h, sketch in zip(some, *signatures([grams[i] for i in some], bands, rows)):
+                        hashes[i], sketches[i] = h.view(np.int64), sketch.tobytes()
+                columns = [part["doc_id"], part["text_id"], pa.array(hashes, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_id", "bands", "sketch"])
 
-    signed = shared.stored(texts.mapInArrow(sign, f"doc_id {id_type}, text_id binary, bands array<long>"), "ngram_join")
+    signed = shared.stored(texts.mapInArrow(sign, f"doc_id {id_type}, text_id binary, bands array<long>, sketch binary"), "ngram_join")
     linkable = signed.filter("doc_id is not null and bands is not null")
-    different = linkable.groupBy("text_id").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands"))
-    different = shared.stored(different, "ngram_join")
-
-    banded = different.select("text_id", F.explode("bands").alias("band"))
-    crowded = banded.groupBy("band").agg(F.min("text_id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    candidates = graph.components(banded.join(crowded, "band").select(F.col("text_id").alias("a"), F.col("first").alias("b")))
+    different = linkable.groupBy("text_id").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first(F.struct("bands", "sketch")).alias("signature"))
+    different = shared.stored(different.select("text_id", "id", "copies", "signature.*"), "ngram_join")
+
+    banded = different.select("text_id", F.explode("bands").alias("root"))
+    crowded = banded.groupBy("root").agg(F.bit_xor(F.xxhash64("text_id")).alias("members"), F.min("text_id").alias("first"), F.count(F.lit(1)).alias("n"))
+    crowded = crowded.filter("n > 1").groupBy("members", "first", "n").agg(F.min("root").alias("root"))  # the same texts often share many bands
+    sketched = banded.join(crowded.select("root", "n"), "root").join(different.select("text_id", "sketch"), "text_id")
+
+    def sift(block: pa.Table) -> pa.Table:
+        a, b, _ = _sides(block)
+        ids = np.array(block["text_id"].to_pylist(), dtype=object)
+        sketches = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
+        left, right = linking.block_roots(_promising(sketches[a], sketches[b], similarity)) if len(a) and len(b) else (a[:0], b[:0])
+        nodes, roots = ids[np.concatenate([a[: len(left)], b[: len(right)]])], np.concatenate([left, right])
+        return pa.table({"a": pa.array(nodes[roots >= 0], pa.binary()), "b": pa.array(ids[a][roots[roots >= 0]], pa.binary())})
+
+    promising = _block_pairs(sketched, "sketch").groupBy("root", "i", "j").applyInArrow(sift, "a binary, b binary")
+    candidates = graph.components(shared.stored(promising.filter("a <> b").distinct(), "ngram_join"))
     roots = candidates.select("root").distinct()
     members = candidates.unionByName(roots.withColumn("node", F.col("root"))).withColumnRenamed("node", "text_id")
-    blocks = members.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    members = members.join(blocks, "root").join(different.drop("bands"), "text_id")
-    members = members.select("text_id", "root", "blocks", "copies", F.col("id").alias("doc_id"), F.pmod(F.xxhash64("text_id"), "blocks").alias("block"))
+    members = members.join(members.groupBy("root").agg(F.count(F.lit(1)).alias("n")), "root")
+    members = members.join(different.select("text_id", "copies", F.col("id").alias("doc_id")), "text_id")
     with_text = texts.join(members, ["doc_id", "text_id"]).dropDuplicates(["text_id"])
-    paired = with_text.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "text_id", "copies", "text"
-    )
 
     def compare(block: pa.Table) -> pa.Table:
         ids, copies = np.array(block["text_id"].to_pylist(), dtype=object), block["copies"].to_numpy()
         grams = ngram_hashes(block["text"].to_pylist(), n)
-        same = block["i"][0] == block["j"][0]
-        first = block["block"].to_numpy() == block["i"][0].as_py()
-        a, b = np.flatnonzero(first), np.flatnonzero(first if same else ~first)
+        a, b, same = _sides(block)
         if not len(b):
             return pa.table({"a": pa.array([], pa.binary()), "b": pa.array([], pa.binary()), "n": pa.array([], pa.int64())})
         linked = _similar([grams[i] for i in a], [grams[i] for i in b], similarity)
@@ -161,11 +193,11 @@ def _classes(spark: SparkSession, docs: DataFrame, similarity: float, n: int, re
             }
         )
 
-    compared = paired.groupBy("root", "i", "j").applyInArrow(compare, "a binary, b binary, n long")
+    compared = _block_pairs(with_text, "copies", "text").groupBy("root", "i", "j").applyInArrow(compare, "a binary, b binary, n long")
     links = shared.stored(compared, "ngram_join")
     classes = graph.components(links.select("a", "b")).select(F.col("node").alias("text_id"), "root")
     counts = links.groupBy(F.col("a").alias("text_id")).agg(F.sum("n").alias("n"))
-    known = different.drop("bands").join(classes, "text_id", "left").withColumn("root", F.coalesce("root", "text_id"))
+    known = different.drop("bands", "sketch").join(classes, "text_id", "left").withColumn("root", F.coalesce("root", "text_id"))
     return signed, known.join(counts, "text_id", "left")
 
 
