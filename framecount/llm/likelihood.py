@@ -167,7 +167,8 @@ def score(spark: SparkSession, docs: DataFrame, model_file: str) -> DataFrame:
     in lower case; each text closes with an end token. A null text is that token alone.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
-    ``train_tokens`` (all of them), ``base_score`` (add-one) and ``score``.
+    ``train_tokens`` (all of them), ``base_score`` (add-one), ``score`` and
+    ``lattice_score``, the text's words all spelled by the subword lattice alone.
     """
     file = shared.WorkerFile(spark, model_file)
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -175,7 +176,7 @@ def score(spark: SparkSession, docs: DataFrame, model_file: str) -> DataFrame:
     blocks = shared.stored(_blocks(docs, id_type), "likelihood")
     asked = blocks.filter("not is_doc").select("block", "number", "word", "train")
     words = shared.stored(asked.groupBy("word").agg(F.sum("train").alias("n")), "likelihood")
-    ends = blocks.filter("is_doc and not held_out").count()
+    n_docs, ends = blocks.filter("is_doc").agg(F.count(F.lit(1)), F.count_if(~F.col("held_out"))).first()
     seen = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") > 0).alias("different")).first()
     tokens, different = seen["n"] + ends, seen["different"] + (ends > 0)
 
@@ -210,22 +211,23 @@ def score(spark: SparkSession, docs: DataFrame, model_file: str) -> DataFrame:
         F.when(F.col("n") > 0, F.log10((F.col("n") + novel * (1 - END_SHARE) * F.exp("spelled")) / F.lit(float(tokens + novel))))
         .otherwise(F.col("spelled") / math.log(10) + F.lit(math.log10(novel * (1 - END_SHARE) / (tokens + novel))))
         .alias("model"),
+        (F.col("spelled") / math.log(10)).alias("lattice"),
     )
     answers = asked.select("block", "number", "word").join(rated, "word")
-    answers = answers.select(F.col("block").alias("asked_by"), "number", "known", "base", "model")
+    answers = answers.select(F.col("block").alias("asked_by"), "number", "known", "base", "model", "lattice")
     end_base = math.log10((ends + 1) / (tokens + different + 1))
     end_model = math.log10((ends + novel * END_SHARE) / (tokens + novel))
 
     def add_up(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        known, base, model = (np.zeros(len(answers) + 1) for _ in range(3))
+        known, base, model, lattice = (np.zeros(len(answers) + 1) for _ in range(4))
         at = answers["number"].to_numpy()
-        for values, name in ((known, "known"), (base, "base"), (model, "model")):
+        for values, name in ((known, "known"), (base, "base"), (model, "model"), (lattice, "lattice")):
             values[at] = answers[name].to_numpy()
         rows = []
         for numbers, counts in zip(docs["numbers"].to_pylist(), docs["counts"].to_pylist()):
             i, n = np.frombuffer(numbers, "<u4"), np.frombuffer(counts, "<u4").astype(float)
-            rows.append((n.sum() + 1, n @ known[i] + (ends > 0), n @ base[i] + end_base, n @ model[i] + end_model))
-        n_tokens, n_known, base_score, model_score = np.array(rows, dtype=float).reshape(-1, 4).T
+            rows.append((n.sum() + 1, n @ known[i] + (ends > 0), n @ base[i] + end_base, n @ model[i] + end_model, n @ lattice[i]))
+        n_tokens, n_known, base_score, model_score, lattice_score = np.array(rows, dtype=float).reshape(-1, 5).T
         return pa.table(
             {
                 "doc_id": docs["doc_id"],
@@ -235,13 +237,16 @@ def score(spark: SparkSession, docs: DataFrame, model_file: str) -> DataFrame:
                 "train_tokens": np.full(len(rows), tokens, dtype=np.int64),
                 "base_score": base_score,
                 "score": model_score,
+                "lattice_score": lattice_score,
             }
         )
 
-    bags = blocks.filter("is_doc").select("block", "doc_id", "held_out", "numbers", "counts")
+    partitions = math.ceil((n_docs + 1) / (2 * BLOCK))  # each a few blocks, however many documents there are
+    bags = blocks.filter("is_doc").select("block", "doc_id", "held_out", "numbers", "counts").repartition(partitions, "block")
+    answers = answers.repartition(partitions, "asked_by")
     return bags.groupBy("block").cogroup(answers.groupBy("asked_by")).applyInArrow(
         add_up,
-        f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
+        f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, lattice_score double",
     )
 
 

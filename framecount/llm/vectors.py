@@ -55,7 +55,8 @@ def link(spark: SparkSession, vectors: DataFrame, least: float = 0.95) -> DataFr
     ``n_links`` (other vectors linked to it, copies included), ``component_id`` (smallest
     id it reaches by links) and ``kept`` (it has that id). Vectors that are null, empty,
     zero or hold a null or non-finite component link with nothing, and neither do vectors
-    of different length or rows without an id.
+    of different length or rows without an id. An id that stands for several
+    different vectors gets one result for each of its rows, with the links of one vector.
     """
     ship_package(spark)
     vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("v"))
@@ -125,7 +126,7 @@ def link(spark: SparkSession, vectors: DataFrame, least: float = 0.95) -> DataFr
     links = shared.stored(pairs.applyInArrow(compare, "a long, b long, n long"), "vector_links")
     roots = graph.components(links.select("a", "b"))
     counts = links.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
-    copied = different.filter("copies > 1").join(usable, "v").select("vec_id", "id", "copies").distinct()
+    copied = different.filter("copies > 1").join(usable, "v").groupBy("vec_id").agg(F.min("id").alias("id"), F.max("copies").alias("copies"))
     first = F.coalesce("id", "vec_id")
     return (
         vectors.select("vec_id")

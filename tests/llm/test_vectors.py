@@ -39,3 +39,9 @@ def test_equals_brute_force_over_many_cells_and_blocks(spark, monkeypatch):
 def test_equals_brute_force_on_embeddings(spark, sf001):
     rows = [(r.vec_id, r.embedding) for r in shared.table(spark, sf001, "embeddings").collect()]
     assert _result(vectors.linked_embeddings(spark, sf001)) == _brute(rows)
+
+
+def test_one_row_for_each_row_of_a_repeated_id(spark):
+    rows = [(5, [1.0, 0.0]), (5, [0.0, 1.0]), (3, [1.0, 0.0]), (3, [1.0, 0.0])]
+    found = vectors.link(spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(r.vec_id for r in found) == [3, 3, 5, 5]
