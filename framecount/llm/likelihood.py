@@ -211,7 +211,7 @@ def score(spark: SparkSession, docs: DataFrame, model_file: str) -> DataFrame:
         F.when(F.col("n") > 0, F.log10((F.col("n") + novel * (1 - END_SHARE) * F.exp("spelled")) / F.lit(float(tokens + novel))))
         .otherwise(F.col("spelled") / math.log(10) + F.lit(math.log10(novel * (1 - END_SHARE) / (tokens + novel))))
         .alias("model"),
-        (F.col("spelled") / math.log(10)).alias("lattice"),
+        (F.col("spelled") / math.log(10)).cast("float").alias("lattice"),
     )
     answers = asked.select("block", "number", "word").join(rated, "word")
     answers = answers.select(F.col("block").alias("asked_by"), "number", "known", "base", "model", "lattice")
