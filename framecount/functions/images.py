@@ -138,6 +138,11 @@ def image_gray_tiles(
     )
 
 
+def resize_tiles(tiles: Column, width: Column, height: Column, cols: int, rows: int) -> Column:
+    """Gray tiles of ``width`` x ``height`` values brought to ``cols`` x ``rows``, each cell the mean over its area."""
+    return _call("fc_resize_tiles", tiles, width, height, cols, rows)
+
+
 def unpack_rgb(data: Column) -> Column:
     """``array<struct<r, g, b>>`` of packed BGR bytes, in buffer order."""
     return _call("fc_unpack_rgb", data)

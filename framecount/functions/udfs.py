@@ -69,6 +69,7 @@ FUNCTIONS = {
     "fc_tile_frame": ("framecount.udf.ImageUdfs$TileFrame", T.ArrayType(_TILE)),
     "fc_gray_tiles": ("framecount.udf.ImageUdfs$GrayTiles", T.ArrayType(T.ArrayType(T.DoubleType()))),
     "fc_image_gray_tiles": ("framecount.udf.ImageUdfs$ImageGrayTiles", _GRAY_FRAME),
+    "fc_resize_tiles": ("framecount.udf.ImageUdfs$ResizeTiles", T.ArrayType(T.ArrayType(T.DoubleType()))),
     "fc_unpack_rgb": ("framecount.udf.ImageUdfs$UnpackRgb", T.ArrayType(_RGB)),
     "fc_encode_frame": ("framecount.udf.ImageUdfs$EncodeFrame", T.BinaryType()),
     "fc_class_shares": ("framecount.udf.TreeModel$ClassShares", T.ArrayType(T.ArrayType(T.DoubleType()))),

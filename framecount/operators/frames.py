@@ -31,6 +31,7 @@ from framecount.operators.forest import Forest, MODEL_INPUT_WIDTH
 
 POSITION = ["topic", "partition", "offset"]
 REASONS = ["key", "payload", "size", "width"]
+MODEL_TILE_WIDTH, MODEL_TILE_HEIGHT = 8, 12  # pixels of the tiles that the model was trained on
 
 
 def spread(records: DataFrame) -> DataFrame:
@@ -135,6 +136,25 @@ def score_records(
     )
 
 
+def score_other_sizes(records: DataFrame, forest: Forest, geometry: Geometry = DEFAULT_GEOMETRY) -> DataFrame:
+    """Like :func:`score_records`, for the records that it rejects with reason ``width``, and only them.
+
+    Their tiles are brought to the model's size by area means and then scored; ``reason`` is null.
+    """
+    images.use_images(records.sparkSession)
+    base = records.select(
+        *POSITION, "camera_id", key_ok(F.col("key")).alias("key_ok"), key_to_millis(F.col("key")).alias("ts_ms"), "value"
+    )
+    feats = images.attach(base, frame=images.image_gray_tiles(F.col("value"), geometry)).drop("value")
+    width, height = F.col("frame.width"), F.col("frame.height")
+    resized = images.resize_tiles(
+        F.col("frame.tiles"), geometry.tile_width(width), geometry.tile_height(height), MODEL_TILE_WIDTH, MODEL_TILE_HEIGHT
+    )
+    return feats.filter(validation_reason(F.col("key_ok"), F.col("frame"), geometry, forest.n_features) == "width").select(
+        *POSITION, "camera_id", "ts_ms", F.lit(None).cast("string").alias("reason"), frame_count(resized, forest).alias("count")
+    )
+
+
 def tile_rows(feats: DataFrame) -> DataFrame:
     """One row per tile of the valid rows of :func:`frame_features`: ``tile_idx`` and ``features``."""
     return feats.select(

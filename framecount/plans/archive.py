@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from framecount import session
 from framecount.functions import images
 from framecount.functions.keys import millis_to_key
-from framecount.operators import archive, feeds, frames
+from framecount.operators import archive, feeds, frames, retries
 from framecount.operators.forest import DEFAULT_MODEL, load_forest
 from framecount.plans.counting import vehicle_counts
 from framecount.sinks import store
@@ -186,6 +186,17 @@ def live_camera_ingest(spark: SparkSession, folder: str, timeout_s: float = 10.0
     )
 
 
+def fetch_retry_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """When to fetch each enabled camera next: failing cameras less often, requests to one host a second apart.
+
+    The written table also has the cameras' URLs; :func:`framecount.sources.cameras.fetch_snapshots`
+    takes those of its rows whose time has come.
+    """
+    path = f"{session.run_dir(spark, 'fetch_retry_plan')}/plan"
+    retries.plan_fetches(tables.cameras(spark, folder), tables.fetch_log(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path).select("camera_id", "host", "failures", "due_ms", "start_ms")
+
+
 def archive_backfill_counts_from_folder(spark: SparkSession, root: str, nodes: DataFrame) -> DataFrame:
     """Backfill counts for a snapshot folder, listed (recursively) as binary files."""
     return archive_backfill_counts_from(spark, archive.read_archive(spark, root), nodes)

@@ -98,6 +98,15 @@ def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select("topic", "partition", "offset", "camera_id", "reason")
 
 
+def recover_other_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle counts of frames whose tiles do not fit the model, with the tiles brought to its size."""
+    forest = load_forest(tables.forest_nodes(spark, folder))
+    scored = frames.score_other_sizes(frames.spread(tables.frame_records(spark, folder)), forest)
+    path = f"{session.run_dir(spark, 'recover_other_sizes')}/counts"
+    frames.count_per_frame(scored).write.parquet(path)
+    return spark.read.parquet(path).select("camera_id", "ts_ms", "t", "frames", "count")
+
+
 def index_count_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per-frame counts as search-index documents with ids from camera and capture time.
 

@@ -1,5 +1,6 @@
 """Input tables: the frame-record dump, the camera registry, the snapshot
-archive listing, human tile labels and the tile model's node table.
+archive listing, human tile labels, the tile model's node table and the log of
+snapshot fetches.
 
 Every reader takes the folder that holds the tables; nothing here names a
 particular location. Each table is one Parquet dataset ``<folder>/<name>.parquet``.
@@ -17,6 +18,7 @@ CAMERAS = "cameras"
 ARCHIVE_FILES = "archive_files"
 TILE_LABELS = "tile_labels"
 FOREST_NODES = "forest_nodes"
+FETCH_LOG = "fetch_log"
 
 HEADER = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())])
 
@@ -74,6 +76,10 @@ def forest_nodes(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, FOREST_NODES)
 
 
+def fetch_log(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, FETCH_LOG)
+
+
 def record_files_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 100) -> DataFrame:
     """Frame records from the Parquet files that appear in the folder ``path``."""
     return spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
