@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from framecount import session
 from framecount.functions import times
-from framecount.operators import frames, labels, training
+from framecount.operators import frames, label_queue, labels, training
 from framecount.operators.forest import (
     DEFAULT_MODEL,
     Forest,
@@ -151,6 +151,12 @@ def tile_label_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return labels.label_coverage(tables.tile_labels(spark, folder), tables.archive_files(spark, folder))
 
 
+def tiles_to_label_next(spark: SparkSession, folder: str) -> DataFrame:
+    """The next hundred archive tiles for people to label: those least like anything labelled so far."""
+    labelled = labels.label_agreement(tables.tile_labels(spark, folder))
+    return label_queue.tiles_to_label(labels.file_tiles(tables.archive_files(spark, folder)), labelled)
+
+
 def weighted_tile_labels(spark: SparkSession, folder: str) -> DataFrame:
     """One label per annotated tile, with votes weighed by each annotator's estimated reliability."""
     session.work_dir(spark)
