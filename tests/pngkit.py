@@ -126,8 +126,8 @@ def gray_tiles(width: int, height: int, rgb: bytes, right=320, top=33, rows=4, c
     return tiles
 
 
-def forest_label(trees: dict, feats: list[float]) -> int:
-    """Plain classification: mean leaf shares over trees, argmax with ties to the lowest class."""
+def forest_shares(trees: dict, feats: list[float]) -> list[float]:
+    """Class probabilities of a plain classification: mean leaf shares over trees."""
     sums = None
     for tid in sorted(trees):
         nodes = trees[tid]
@@ -136,5 +136,10 @@ def forest_label(trees: dict, feats: list[float]) -> int:
             node = nodes[node["left_id"] if feats[node["feature_idx"]] <= node["threshold"] else node["right_id"]]
         probs = node["probabilities"]
         sums = list(probs) if sums is None else [s + p for s, p in zip(sums, probs)]
-    means = [s / len(trees) for s in sums]
+    return [s / len(trees) for s in sums]
+
+
+def forest_label(trees: dict, feats: list[float]) -> int:
+    """The class with the highest probability, ties to the lowest class."""
+    means = forest_shares(trees, feats)
     return means.index(max(means))
