@@ -13,11 +13,12 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from framecount.operators.forest import CLASS_NAMES
 
+
 def as_training_rows(tiles: DataFrame, n_classes: int = len(CLASS_NAMES)) -> DataFrame:
     """``features`` as an MLlib vector and ``label`` as a double declared nominal with ``n_classes`` values.
 
@@ -77,14 +78,32 @@ def majority_share(tiles: DataFrame, label: str = "label") -> DataFrame:
     )
 
 
+def deal_folds(tiles: DataFrame, folds: int) -> DataFrame:
+    """``path`` and ``fold`` of every file: files are dealt round-robin in the order of a hash of their path.
+
+    Each task numbers a range of the hashes; the number of files before its range is added.
+    """
+    order = [F.xxhash64("path"), F.col("path")]
+    files = tiles.select("path").distinct().repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    # One row for each task, not for each file.
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = files.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1
+    return files.withColumn("_place", place).join(before, "_part").select(
+        "path", F.pmod(F.col("_before") + F.col("_place"), F.lit(folds)).cast("int").alias("fold")
+    )
+
+
 def cross_validate(
     tiles: DataFrame,
     trees: tuple[int, ...] = (20, 50),
     depths: tuple[int, ...] = (4, 6),
     folds: int = 3,
     seed: int = 7,
-) -> list[tuple[int, int, float]]:
-    """Mean accuracy per ``(trees, depth)`` over folds given by the ``fold`` column."""
+) -> list[tuple[int, int, float | None]]:
+    """Mean accuracy per ``(trees, depth)`` over folds given by the ``fold`` column; null with less than two folds."""
+    if folds < 2:
+        return [(t, d, None) for t in trees for d in depths]
     rf = RandomForestClassifier(seed=seed, featureSubsetStrategy="sqrt")
     grid = ParamGridBuilder().addGrid(rf.numTrees, list(trees)).addGrid(rf.maxDepth, list(depths)).build()
     cv = CrossValidator(

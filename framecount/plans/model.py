@@ -215,21 +215,18 @@ def train_tile_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def tune_tile_classifier(spark: SparkSession, folder: str, folds: int = 3) -> DataFrame:
     """Cross-validated accuracy over forest size and depth, folds split by file.
 
-    Files are dealt to folds round-robin in the order of a hash of their path,
-    so every fold gets whole files and no fold is empty while there are at
-    least as many files as folds.
+    Every fold gets whole files, as evenly as can be. With fewer files than folds, each file
+    is a fold; with less than two, nothing can be validated: accuracies are null and the
+    smallest forest is chosen.
     """
     tiles = _split_tiles(spark, folder).filter(F.col("split") == "train")
-    files = tiles.select("path").distinct().withColumn(
-        "fold", F.pmod(F.row_number().over(Window.orderBy(F.xxhash64("path"), "path")) - 1, F.lit(folds)).cast("int")
-    )
-    path = f"{session.run_dir(spark, 'tune_tile_classifier')}/tiles"
-    tiles.join(files, "path").write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
-    # Folds are dealt in order, so with fewer files the last ones are empty: there is nothing to validate on them.
-    n_files = stored.select("path").distinct().count()
-    results = training.cross_validate(stored, folds=max(2, min(folds, n_files)))
-    best = sorted(results, key=lambda r: (-r[2], r[0], r[1]))[0]
+    out = session.run_dir(spark, "tune_tile_classifier")
+    tiles.write.parquet(f"{out}/tiles")
+    stored = spark.read.parquet(f"{out}/tiles")
+    stored.join(training.deal_folds(stored, folds), "path").write.parquet(f"{out}/folds")
+    dealt = spark.read.parquet(f"{out}/folds")
+    results = training.cross_validate(dealt, folds=dealt.select("fold").distinct().count())
+    best = min(results, key=lambda r: (-(r[2] or 0), r[0], r[1]))
     rows = [(t, d, acc, (t, d) == best[:2]) for t, d, acc in results]
     return spark.createDataFrame(rows, "trees int, max_depth int, mean_accuracy double, chosen boolean")
 
