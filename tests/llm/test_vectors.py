@@ -1,8 +1,11 @@
 """Embedding links against brute force."""
 
+import os
+
 import numpy as np
 
 from framecount.llm import shared, vectors
+from framecount.session import work_dir
 
 
 def _brute(rows, least=0.95):
@@ -45,3 +48,18 @@ def test_one_row_for_each_row_of_a_repeated_id(spark):
     rows = [(5, [1.0, 0.0]), (5, [0.0, 1.0]), (3, [1.0, 0.0]), (3, [1.0, 0.0])]
     found = vectors.link(spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     assert sorted(r.vec_id for r in found) == [3, 3, 5, 5]
+
+
+def _stored_bytes(spark):
+    top = work_dir(spark).removeprefix("file:")
+    return sum(os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(top) for f in names)
+
+
+def test_stores_each_vector_a_fixed_number_of_times(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL", 100)
+    monkeypatch.setattr(vectors, "BLOCK", 100)
+    found = np.random.default_rng(2).normal(size=(3000, 64))  # no two cells are far apart
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(found)], "vec_id long, embedding array<double>")
+    before = _stored_bytes(spark)
+    assert vectors.link(spark, df).filter("n_links > 0").count() == 0
+    assert _stored_bytes(spark) - before < 4 * found.nbytes
