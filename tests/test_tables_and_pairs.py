@@ -163,3 +163,16 @@ def test_approx_distinct_payloads_within_five_percent(spark, sf01):
         assert got[k][0] == recs
         close += abs(got[k][1] - len(digests)) <= max(1, round(0.05 * len(digests)))
     assert close >= 0.95 * len(exact)
+
+
+def test_near_duplicates_move_features_of_candidates_only(spark, sf01):
+    import os
+
+    from framecount.plans import feeds
+    from framecount.session import work_dir
+
+    top = os.path.join(work_dir(spark).removeprefix("file:"), "near_duplicate_frames")
+    stored = lambda: sum(os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(top) for f in names)
+    before = stored()
+    feeds.near_duplicate_frames(spark, sf01)
+    assert stored() - before < os.path.getsize(f"{sf01}/frame_records.parquet") / 4
