@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from framecount.llm import samples, shared
 from framecount.session import ship_package
 
-SAMPLE = 20_000
+RARE = 1 / 20_000  # share of documents below which letters and words are not usual, however many documents there are
 FRAGMENT = 5  # characters of the longest piece of a word broken up by spaces
 STEMS = (4, 5, 6)  # lengths of the word beginnings that count as evidence, as inflected forms share them
 TOXIC_FROM = 0.7
@@ -156,8 +156,8 @@ def scorer(model: ToxicityModel):
     return score
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: int = SAMPLE, support: int = 5) -> ToxicityModel:
-    """Learn from at most ``sample`` labelled documents.
+def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", support: int = 5) -> ToxicityModel:
+    """Learn from all labelled documents.
 
     A word or word beginning counts as evidence if at least ``support`` toxic documents
     have it and its share among them is well above that among the others, however many
@@ -167,39 +167,46 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: int
     ship_package(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        toxic, other, grams, around = Counter(), Counter(), Counter(), Counter()
+        toxic, other, around = Counter(), Counter(), Counter()
+
+        def keys_of(token: str) -> tuple[str, ...]:
+            word = token.lower().strip(_EDGE)
+            return ("w" + word, *("w" + stem for stem in stems(word))) if _LETTER_RUN.match(word) else ()
+
+        token_keys = shared.WordCache(keys_of)
 
         def rows() -> pa.RecordBatch:
+            grams = Counter()
+            for counts in (toxic, other):
+                for key, n in counts.items():
+                    if key[0] == "w" and key[1] != "^":
+                        word = f"^^{key[1:]}$"
+                        for i in range(len(word) - 2):
+                            grams[word[i : i + 3]] += n
             keys = [*toxic.keys() | other.keys(), *("3" + g for g in grams)]
             n = len(keys) - len(grams)
             rest = [0] * len(grams)
             values = [[c[k] for k in keys[:n]] + more for c, more in ((toxic, [*grams.values()]), (other, rest), (around, rest))]
-            for c in (toxic, other, grams, around):
+            for c in (toxic, other, around):
                 c.clear()
             return pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), *(pa.array(v, pa.int64()) for v in values)], ["key", "toxic", "other", "around"])
 
         for batch in batches:
             for text, is_toxic in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
-                tokens = [w.lower().strip(_EDGE) for w in text.decode().split()]
-                words = {w for w in set(tokens) if _LETTER_RUN.match(w)}
+                tokens = text.decode().split()
                 counts = toxic if is_toxic else other
-                counts.update("w" + w for w in words)
-                counts.update({"w" + stem for w in words for stem in stems(w)})
+                counts.update(set().union(*map(token_keys.__getitem__, set(tokens))))
                 counts["n"] += 1
                 if is_toxic:
-                    bits = [1 << zlib.crc32(t.encode()) % NEIGHBOURS for t in ("", *tokens, "")]
-                    for i, w in enumerate(tokens):
-                        if w in words:
-                            for key in (w, *stems(w)):
-                                around["w" + key] |= bits[i] | bits[i + 2]
-                for w in words:
-                    w = f"^^{w}$"
-                    grams.update(w[i : i + 3] for i in range(len(w) - 2))
+                    bits = [1 << zlib.crc32(t.lower().strip(_EDGE).encode()) % NEIGHBOURS for t in ("", *tokens, "")]
+                    for i, token in enumerate(tokens):
+                        for key in token_keys[token]:
+                            around[key] |= bits[i] | bits[i + 2]
             if len(toxic) + len(other) > 500_000:
                 yield rows()
         yield rows()
 
-    counted = samples.labelled_sample(docs, labels, label, sample).mapInArrow(count, "key string, toxic long, other long, around long")
+    counted = samples.labelled_texts(docs, labels, label).mapInArrow(count, "key string, toxic long, other long, around long")
     totals = (F.sum("toxic").alias("toxic"), F.sum("other").alias("other"), F.bit_or("around").alias("around"))
     sums = shared.stored(counted.groupBy("key").agg(*totals), "toxicity")
     n_toxic, n_other = next(((r["toxic"], r["other"]) for r in sums.filter("key = 'n'").collect()), (0, 0))
@@ -212,11 +219,13 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: int
     frequent = sums.filter((kind == "w") & (F.col("toxic") >= support))
     telling = frequent.filter(odds > LEAST_ODDS).select("key", odds.alias("odds"))
     evidence = {r["key"][1:]: r["odds"] for r in telling.collect()}
+    n = n_toxic + n_other
     base = math.log((n_toxic + 0.5) / (n_other + 0.5))
     checked = (F.length("key") <= FRAGMENT + 1) | F.col("key").rlike(r"(.)\1")
-    usual = sums.filter((kind == "w") & ~F.col("key").startswith("w^") & (F.col("other") >= support) & checked)
+    usual = sums.filter((kind == "w") & ~F.col("key").startswith("w^") & (F.col("other") >= support * max(1, RARE * n)) & checked)
     ordinary = {r["key"][1:] for r in usual.select("key").collect()} - evidence.keys()
-    return ToxicityModel(evidence, base, {r["key"][1:]: r["toxic"] for r in sums.filter(kind == "3").collect()}, ordinary)
+    grams = sums.filter((kind == "3") & (F.col("toxic") >= RARE * n))
+    return ToxicityModel(evidence, base, {r["key"][1:]: r["toxic"] for r in grams.collect()}, ordinary)
 
 
 def score_column(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
