@@ -1,7 +1,10 @@
 """Licence scan: copies that differ in form match, other texts do not."""
 
+import re
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from framecount.llm import license_texts, licenses
 
 
@@ -58,3 +61,31 @@ def test_long_texts_headers_and_headings(spark):
     docs = spark.createDataFrame([(k, t) for k, (_, _, t) in enumerate(texts)], "doc_id long, text string")
     found = {(r.doc_id, r.line, r.license) for r in licenses.scan(docs).collect()}
     assert not {(k, line, i) for k, (i, line, _) in enumerate(texts)} - found
+
+
+def test_only_texts_with_a_sign_are_searched_for_copyright_statements(spark):
+    docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
+    plan = licenses.scan(docs)._jdf.queryExecution().optimizedPlan().toString()
+    searches = re.findall(r"(\w*) ?regexp_replace\(\w+#\d+, " + re.escape(licenses.COPYRIGHT), plan)
+    assert searches and set(searches) == {"THEN"}
+
+
+def test_signs_miss_no_copyright_statement(spark):
+    # Statements made up for this test.
+    texts = [
+        "COPYRIGHT (C) 2020 X\nText",
+        "copyright\n2020 X\nText",
+        "* CopyRight <year> X. Permission is granted",
+        "(C) 1999 X\rText",
+        "\u0130 text\n© X\n\u212a text",
+        "All Rights\nReserved\nALL RIGHTS RESERVED. Released under terms",
+        "The MIT License (MIT) Copyright [year] X this software",
+        "Text without a statement",
+        "",
+        None,
+    ]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    searched = F.regexp_replace("text", licenses.COPYRIGHT, "")
+    rows = docs.select("text", licenses.without_statements(F.col("text")).alias("got"), searched.alias("wanted")).collect()
+    assert [r.got for r in rows] == [r.wanted for r in rows]
+    assert sum(r.got != r.text for r in rows) == 7
