op13_decontamination: look at the words only where a window's hash is equal

Symptom: op13_decontamination took 331 CPU seconds for each GB of documents, nearly all of them in Python.
Evidence: A profile spent three quarters of the time on chance hits. A table of the hashes' first bits let some 40 windows of every document through, and each was joined, looked up and cached on its own.
Fix: What passes that table is compared with the benchmark's full hashes in one step, and only equal ones have their words compared. The hash of ten words is put together from windows of two, four and eight instead of word by word.
Effect: at 0.6 GB of input CPU 341 -> 169 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2199 -> 636 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 62 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 217 -> 156 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -48,17 +48,25 @@ def normal_words(text: bytes) -> Iterator[list[bytes]]:
         start += len(normal)
 
 
+def _joined(length: int, known: dict[int, np.ndarray]) -> np.ndarray:
+    """The hashes of windows from those of two shorter ones each, the first as long as the largest power of two that fits."""
+    if length not in known:
+        first = 1 << (length - 1).bit_length() - 1
+        rest = _joined(length - first, known)[first:]
+        both = _joined(first, known)[: len(rest)] * _MIX + rest
+        both ^= both >> _SHIFT
+        known[length] = both
+    return known[length]
+
+
 def window_hashes(words: list[bytes], lengths: Collection[int]) -> Iterator[tuple[int, np.ndarray]]:
     """For each window length that fits, in ascending order, the hashes of all windows of that many words."""
     if not words or not lengths:
         return
-    own = pd.util.hash_array(np.array(words, dtype=object), categorize=False)
-    grams = np.zeros(len(own), dtype=np.uint64)
-    for k in range(min(max(lengths), len(own))):
-        grams = (grams[: len(own) - k] + own[k:]) * _MIX
-        grams ^= grams >> _SHIFT
-        if k + 1 in lengths:
-            yield k + 1, grams
+    known = {1: pd.util.hash_array(np.array(words, dtype=object), categorize=False)}
+    for length in sorted(lengths):
+        if length <= len(words):
+            yield length, _joined(length, known)
 
 
 class Windows:
@@ -83,6 +91,12 @@ class Windows:
         self.may_hold = np.zeros(1 << bits, dtype=bool)  # by a hash's first bits, to rule most windows out at once
         self.may_hold[self.hashes >> self.first_bits] = True
 
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        """Where these hashes are any of the windows' own."""
+        maybe = np.flatnonzero(self.may_hold[hashes >> self.first_bits])
+        some = hashes[maybe]
+        return maybe[self.hashes.take(np.searchsorted(self.hashes, some), mode="clip") == some]
+
     def items_with(self, words: bytes, hashed: np.uint64) -> frozenset:
         """The items that have a window of exactly these words."""
         low, high = np.searchsorted(self.hashes, hashed, "left"), np.searchsorted(self.hashes, hashed, "right")
@@ -100,7 +114,7 @@ class Windows:
                 words = words[max(0, len(words) - longest + 1) :] + more
                 n += len(more)
                 for length, hashes in window_hashes(words, self.lengths):
-                    for i in np.flatnonzero(self.may_hold[hashes >> self.first_bits]).tolist():
+                    for i in self.places(hashes).tolist():
                         key = hashes[i].tobytes() + b" ".join(words[i : i + length])
                         if known[key]:
                             found.add(key)

@@ -70,6 +70,31 @@ def test_slabs_change_nothing(made_up, monkeypatch):
     assert decontamination.Windows([(str(i), p) for i, t in items for p in decontamination._pieces((t or "").encode(), 10)], 10).finder()(b"x, y; z")[2] == ["3"]
 
 
+def test_only_windows_of_equal_hash_are_compared(monkeypatch):
+    """Most windows of a text share a hash's first bits with some window of a large benchmark; few are worth a look at the words."""
+    draw = random.Random(7)
+    words = [f"w{i}".encode() for i in range(500)]
+    items = [(str(i), draw.choices(words, k=draw.choice([4, 50]))) for i in range(300)]
+    windows = decontamination.Windows(items, 10)
+    compared = []
+    same = decontamination.Windows.items_with
+    monkeypatch.setattr(decontamination.Windows, "items_with", lambda self, w, h: compared.append(w) or same(self, w, h))
+    clean = draw.choices(words, k=20_000)
+    assert windows.finder()(b" ".join(clean)) == (20_000, [], []) and not compared
+    passage = next((i, w[5:17]) for i, w in items if len(w) == 50)
+    assert windows.finder()(b" ".join([*clean[:100], *passage[1], *clean[100:]])) == (20_012, [(100, 112)], [passage[0]])
+    assert compared == [b" ".join(passage[1][i:i + 10]) for i in range(3)]
+
+
+def test_window_hashes_tell_all_windows_apart():
+    words = [b"a", b"b", b"a", b"a", b"b", b"b", b"a", b"c"] * 3
+    found = dict(decontamination.window_hashes(words, {1, 2, 3, 5, 7, 10, 24, 25}))
+    assert list(found) == [1, 2, 3, 5, 7, 10, 24]
+    for length, hashes in found.items():
+        own = [tuple(words[i:i + length]) for i in range(len(words) - length + 1)]
+        assert len(hashes) == len(own) and len(set(zip(own, hashes.tolist()))) == len(set(own)) == len(set(hashes.tolist()))
+
+
 def test_removal(spark):
     item = "one two three four five six seven eight nine ten eleven"
     # Made up for the test: a passage inside a text, one with a last word changed, and rows without text.
